@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from poilens.schemas import AMENITY, NAME_ENTRY, POINT, POINT_TEXT
 
 NULL_TOKEN = "\\N"
+# Timestamps keep their microseconds in text files.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _CSV_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
@@ -41,12 +43,13 @@ _CSV_READ = {
 
 def read_pois(spark: SparkSession, path: str, schema: T.StructType = AMENITY) -> DataFrame:
     """Read amenity records from JSON lines (plain or gzip) with a fixed schema."""
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
 def write_pois(df: DataFrame, path: str, compression: str = "gzip") -> None:
     """Overwrite ``path`` with JSON lines, one part per partition."""
     (df.write.mode("overwrite").option("compression", compression)
+       .option("timestampFormat", TIMESTAMP_FORMAT)
        .option("ignoreNullFields", "false").json(path))
 
 
