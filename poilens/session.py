@@ -92,3 +92,27 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``poilens`` importable in the Python workers of this application.
+
+    Operators that run Python on the executors (``mapInPandas``,
+    ``applyInPandas``) call this once per application; it zips the installed
+    package and adds it to the job's Python path. Clusters that install the
+    package on every node can skip it.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    build_dir = tempfile.mkdtemp(prefix="poilens-pyfiles-")
+    archive = shutil.make_archive(os.path.join(build_dir, "poilens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="poilens")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

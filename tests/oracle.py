@@ -9,10 +9,9 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = None
-
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every table of ``data_dir`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
@@ -21,43 +20,51 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
+def _plain(v):
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     return v
 
 
-def rows(pdf: pd.DataFrame, digits: int) -> list[tuple]:
-    pdf = pdf.astype(object).where(pd.notna(pdf), None)
-    out = [tuple(_norm(v, digits) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def spark_rows(df, digits=9):
-    pdf = df.toPandas()
-    return list(pdf.columns), rows(pdf, digits)
+def _sort_key(r, digits):
+    out = []
+    for x in r:
+        if isinstance(x, float):
+            x = "NaN" if math.isnan(x) else round(x, digits)
+        out.append((x is None, str(x)))
+    return tuple(out)
 
 
-def duck_rows(data_dir: str, sql: str, digits=9):
-    pdf = duck(data_dir).sql(sql).df()
+def _rows(pdf: pd.DataFrame, digits: int) -> list[tuple]:
     for c in pdf.columns:
         if pd.api.types.is_datetime64_any_dtype(pdf[c]):
             pdf[c] = pdf[c].astype(object)
-    return list(pdf.columns), rows(pdf, digits)
+    pdf = pdf.astype(object).where(pd.notna(pdf), None)
+    rows = [tuple(_plain(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: _sort_key(r, digits))
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
 
+def assert_same(df, data_dir: str, sql: str, digits: int = 6, rel: float = 1e-9) -> int:
+    """Same columns and the same multiset of rows; doubles equal to ``rel``.
 
-def assert_same(df, data_dir: str, sql: str, digits: int = 9) -> int:
-    cols_s, got = spark_rows(df, digits)
-    cols_d, want = duck_rows(data_dir, sql, digits)
-    assert cols_s == cols_d, (cols_s, cols_d)
+    Rows are ordered with doubles rounded to ``digits`` and then compared
+    value by value with a relative tolerance.
+    """
+    got_pdf = df.toPandas()
+    want_pdf = duck(data_dir).sql(sql).df()
+    assert list(got_pdf.columns) == list(want_pdf.columns), (list(got_pdf.columns), list(want_pdf.columns))
+    got, want = _rows(got_pdf, digits), _rows(want_pdf, digits)
     assert len(got) == len(want), (len(got), len(want))
-    if got != want:
-        diff = [(a, b) for a, b in zip(got, want) if a != b][:5]
-        raise AssertionError(f"rows differ, first: {diff}")
+    bad = [(a, b) for a, b in zip(got, want)
+           if len(a) != len(b) or not all(_close(x, y, rel) for x, y in zip(a, b))]
+    if bad:
+        raise AssertionError(f"{len(bad)} rows differ, first: {bad[:3]}")
     return len(got)
