@@ -32,8 +32,8 @@ from poilens.session import materialize
 EUCLIDEAN = "euclidean"      # planar distance on raw degrees
 GREAT_CIRCLE = "great_circle"  # km on the sphere
 
-# Cell widths are 360 / 2^j degrees; the first round uses j = 19 (about 76 m).
-FIRST_LEVEL = 19
+# Cell widths are 360 / 2^j degrees (j = 19 is about 76 m); the first level
+# comes from the data, see start_level.
 
 
 def _distance(metric: str, lat1, lon1, lat2, lon2) -> Column:
@@ -61,10 +61,36 @@ def _cells(width: float, lat: Column, lon: Column, metric: str) -> tuple[Column,
     return cy.cast("bigint"), cx.cast("bigint")
 
 
+def start_level(refs: DataFrame, need: int, lat: str = "lat", lon: str = "lon") -> int:
+    """Level of the first round from the references' typical density.
+
+    The density is measured inside the interquartile box of latitude and
+    longitude, so a few far-off points (such as coordinates at 0, 0) do not
+    make the cells coarse. Cells are then made about four times finer (two
+    levels) than the width that would hold ``need`` points at that density:
+    crowded areas are solved with few candidates, sparse ones take a few more
+    rounds. Collects one row of aggregates.
+    """
+    qs = F.array(F.lit(0.25), F.lit(0.75))
+    row = refs.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(lat, qs, 1000).alias("qlat"),
+                   F.percentile_approx(lon, qs, 1000).alias("qlon")).collect()[0]
+    n = row["n"] or 0
+    if n == 0:
+        return 1
+    h = row["qlat"][1] - row["qlat"][0]
+    w = row["qlon"][1] - row["qlon"][0]
+    # At least a quarter of the points lie inside the interquartile box.
+    area = max(h * w, 1e-10)
+    width = math.sqrt(area * need / max(n / 4.0, 1.0))
+    level = math.ceil(math.log2(360.0 / width)) + 2
+    return int(min(max(level, 1), 24))
+
+
 def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int, *,
                        query_id: str, ref_id: str, ref_cols: tuple[str, ...] = (),
                        metric: str = GREAT_CIRCLE, group_cols: tuple[str, ...] = (),
-                       exclude_self: bool = False, first_level: int = FIRST_LEVEL) -> DataFrame:
+                       exclude_self: bool = False, first_level: int | None = None) -> DataFrame:
     """The ``k`` reference points nearest to every query, ties to smaller ``ref_id``.
 
     ``queries`` has ``query_id, lat, lon`` and ``group_cols``; ``refs`` has
@@ -91,14 +117,18 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int, *,
 
     solved = []
     pending = coords
-    level = first_level
+    parts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    level = first_level if first_level is not None else start_level(r, need, "_rlat", "_rlon")
     while True:
         width = 360.0 / (2 ** level)
         final = width >= 360.0
         qy, qx = _cells(width, F.col("lat"), F.col("lon"), metric)
         offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                             for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-        q = (pending.withColumn("_qy", qy).withColumn("_qx", qx)
+        # Fixed partition count: the expansion multiplies the rows, so the
+        # small pending set must not stay coalesced into a single task.
+        q = (pending.repartition(parts, "_qkey")
+                    .withColumn("_qy", qy).withColumn("_qx", qx)
                     .withColumn("_o", F.explode(offsets))
                     .withColumn("_cy", F.col("_qy") + F.col("_o.dy"))
                     .withColumn("_cx", F.col("_qx") + F.col("_o.dx")))
@@ -147,9 +177,16 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int, *,
                          F.col("_d").alias("distance"), "rank"))
 
 
+def _unit_vector(lat: Column, lon: Column) -> list[Column]:
+    """Point on the unit sphere; chord lengths between them order like distances."""
+    phi, lam = F.radians(lat), F.radians(lon)
+    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
+
+
 def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
                   point_id: str, anchor_id: str, point_cols: tuple[str, ...] = (),
-                  anchor_cols: tuple[str, ...] = ()) -> DataFrame:
+                  anchor_cols: tuple[str, ...] = (), with_distance: bool = True,
+                  cells_per_radius: int = 2) -> DataFrame:
     """Every (anchor, point) pair with great-circle distance <= ``radius_km``.
 
     ``points`` has ``point_id, lat, lon``; ``anchors`` has
@@ -158,23 +195,39 @@ def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
     longitudes when the circle holds a pole. The anchors' side is broadcast
     when it is proven small, so the points are never shuffled; otherwise both
     sides shuffle on the cell and adaptive execution splits crowded cells.
-    Returns ``anchor_id, point_id, anchor_cols, point_cols, distance_km``.
+
+    ``cells_per_radius`` > 1 uses finer cells: more cells per anchor, but
+    the candidates approach the circle's bounding square, which pays off when
+    points are dense.
+
+    Candidate pairs are first tested on the chord between unit vectors
+    computed once per row; only pairs within 1e-9 of the radius by that test
+    are decided by the great-circle formula itself, so inclusion follows the
+    formula exactly while most pairs need no trigonometry.
+    Returns ``anchor_id, point_id, anchor_cols, point_cols`` and, with
+    ``with_distance``, ``distance_km``.
     """
     ang = radius_km / EARTH_RADIUS_KM
     deg = math.degrees(ang)
-    ncols = max(1, int(360.0 // max(deg, 1e-9)))
+    ncols = max(1, int(360.0 // max(deg / cells_per_radius, 1e-9)))
     ncols = min(ncols, 1 << 22)
     width = 360.0 / ncols
     margin = 1e-9
+    chord2 = (2.0 * math.sin(min(ang, math.pi) / 2.0)) ** 2
+    inner, outer = chord2 * (1 - 1e-9), chord2 * (1 + 1e-9)
 
+    px, py, pz = _unit_vector(F.col("lat"), F.col("lon"))
     p = points.select(F.col(point_id).alias("_pid"), *point_cols,
-                      F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
+                      F.col("lat").alias("_plat"), F.col("lon").alias("_plon"),
+                      px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
     p = (p.withColumn("_cy", F.floor((F.col("_plat") + 90.0) / width).cast("bigint"))
           .withColumn("_cx", F.pmod(F.floor((F.col("_plon") + 180.0) / width).cast("bigint"),
                                     F.lit(ncols))))
 
+    ax, ay, az = _unit_vector(F.col("lat"), F.col("lon"))
     a = anchors.select(F.col(anchor_id).alias("_aid"), *anchor_cols,
-                       F.col("lat").alias("_alat"), F.col("lon").alias("_alon"))
+                       F.col("lat").alias("_alat"), F.col("lon").alias("_alon"),
+                       ax.alias("_ax"), ay.alias("_ay"), az.alias("_az"))
     lat = F.col("_alat")
     lat_lo = F.floor((lat - deg - margin + 90.0) / width)
     lat_hi = F.floor((lat + deg + margin + 90.0) / width)
@@ -188,8 +241,14 @@ def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
           .withColumn("_cx", F.pmod(F.col("_cxr"), F.lit(ncols)))
           .drop("_cxr")
           .dropDuplicates(["_aid", "_cy", "_cx"]))
+    dx, dy, dz = (F.col("_px") - F.col("_ax"), F.col("_py") - F.col("_ay"), F.col("_pz") - F.col("_az"))
+    c2 = dx * dx + dy * dy + dz * dz
+    exact = haversine_km("_alat", "_alon", "_plat", "_plon")
     pairs = (p.join(small_side(a), ["_cy", "_cx"])
-              .withColumn("distance_km", haversine_km("_alat", "_alon", "_plat", "_plon"))
-              .filter(F.col("distance_km") <= F.lit(radius_km)))
-    return pairs.select(F.col("_aid").alias(anchor_id), F.col("_pid").alias(point_id),
-                        *anchor_cols, *point_cols, "distance_km")
+              .withColumn("_c2", c2)
+              .filter(F.col("_c2") <= F.lit(outer))
+              .filter((F.col("_c2") <= F.lit(inner)) | (exact <= F.lit(radius_km))))
+    out = [F.col("_aid").alias(anchor_id), F.col("_pid").alias(point_id), *anchor_cols, *point_cols]
+    if with_distance:
+        out.append(exact.alias("distance_km"))
+    return pairs.select(*out)

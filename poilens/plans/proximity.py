@@ -128,7 +128,7 @@ def amenity_mix_near_listings(spark: SparkSession, data_dir: str, radius_km: flo
     cur = cur.filter(F.col("amenity_group").isin(*MIX_GROUPS))
     homes = _listing_points(spark, data_dir)
     pairs = nb.within_radius(cur, homes, radius_km, point_id="node_id", anchor_id="listing_id",
-                             point_cols=("amenity_group",))
+                             point_cols=("amenity_group",), with_distance=False)
     counts = pairs.groupBy("listing_id").agg(
         *[F.count(F.when(F.col("amenity_group") == g, 1)).alias(g) for g in MIX_GROUPS])
     out = homes.select("listing_id").join(counts, "listing_id", "left")
@@ -157,7 +157,8 @@ def restaurant_neighbour_counts(spark: SparkSession, data_dir: str, radius_km: f
                  .withColumn("site", F.monotonically_increasing_id()))
     sites = materialize(sites)
     pairs = nb.within_radius(sites, sites.withColumnRenamed("site", "anchor"), radius_km,
-                             point_id="site", anchor_id="anchor", point_cols=("n", "chains"))
+                             point_id="site", anchor_id="anchor", point_cols=("n", "chains"),
+                             with_distance=False)
     near = pairs.groupBy("anchor").agg(F.sum("n").alias("_n"), F.sum("chains").alias("_c"))
     per_site = sites.join(near, F.col("site") == F.col("anchor")).select("lat", "lon", "_n", "_c")
     out = rest.join(per_site, ["lat", "lon"])
