@@ -133,8 +133,10 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int, *,
                     .withColumn("_cy", F.col("_qy") + F.col("_o.dy"))
                     .withColumn("_cx", F.col("_qx") + F.col("_o.dx")))
         if metric == GREAT_CIRCLE:
-            q = q.withColumn("_cx", F.pmod(F.col("_cx"), F.lit(int(round(360.0 / width)))))
-            if final:
+            ncols = int(round(360.0 / width))
+            q = q.withColumn("_cx", F.pmod(F.col("_cx"), F.lit(ncols)))
+            if ncols < 3:
+                # With fewer than three columns the wrapped offsets repeat a cell.
                 q = q.dropDuplicates(["_qkey", "_cy", "_cx"])
         ry, rx = _cells(width, F.col("_rlat"), F.col("_rlon"), metric)
         rc = r.withColumn("_cy", ry).withColumn("_cx", rx)
