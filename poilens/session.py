@@ -102,17 +102,24 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on the executors (``mapInPandas``,
     ``applyInPandas``) call this once per application; it zips the installed
-    package and adds it to the job's Python path. Clusters that install the
-    package on every node can skip it.
+    package and adds it to the job's Python path (as an artifact on a Spark
+    Connect session). Clusters that install the package on every node can
+    skip it.
     """
     import shutil
 
-    app = spark.sparkContext.applicationId
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:
+        app = f"connect-{id(spark)}"
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     build_dir = tempfile.mkdtemp(prefix="poilens-pyfiles-")
     archive = shutil.make_archive(os.path.join(build_dir, "poilens"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="poilens")
-    spark.sparkContext.addPyFile(archive)
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:
+        spark.addArtifacts(archive, pyfile=True)
     _SHIPPED.add(app)
