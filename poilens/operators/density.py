@@ -90,8 +90,11 @@ def _grid_frame(spark, bws: list[Bandwidth], bbox: BBox, n: int) -> DataFrame:
         (F.col("id") / n).cast("int").alias("ix"), (F.col("id") % n).cast("int").alias("iy"))
     nodes = (nodes.withColumn("lon", F.lit(bbox.lon_min) + F.col("ix") * F.lit(bbox.lon_span) / F.lit(n - 1))
                   .withColumn("lat", F.lit(bbox.lat_min) + F.col("iy") * F.lit(bbox.lat_span) / F.lit(n - 1)))
-    classes = spark.createDataFrame([(lab,) for lab in labels], "is_franchise boolean")
-    return nodes.crossJoin(F.broadcast(classes))
+    frames = [nodes.withColumn("is_franchise", F.lit(lab)) for lab in labels]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def _partial_grids(batches: Iterator[pd.DataFrame], params: dict, gx: np.ndarray,

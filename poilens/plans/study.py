@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from poilens.operators import summary
 from poilens.operators.prepare import chain_locations as _chain_locations

@@ -70,19 +70,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be checked with ``os``."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and cut its lineage.
 
