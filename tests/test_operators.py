@@ -100,3 +100,25 @@ def test_parse_points(spark):
     df = spark.createDataFrame([("n",) + r for r in rows], "name string, lat string, lon string, is_franchise string")
     got = [(r["lat"], r["lon"], r["is_franchise"]) for r in quality.parse_points(df).collect()]
     assert got == [(49.25, -123.1, True), (None, None, None), (None, None, False), (100.0, 0.5, None)]
+
+
+def test_merge_is_idempotent_and_order_free(spark):
+    from poilens.operators.batches import split_in_file_order
+    from poilens.operators.versions import merge_latest
+    rows = [(n, v, 0.0, 0.0, "restaurant", f"n{n}v{v}", {}) for n in range(20) for v in (1, 3, 2)]
+    rows += rows[:7]
+    df = amen(spark, rows).coalesce(1)
+    parts = split_in_file_order(df, 3)
+    assert sum(p.count() for p in parts) == len(rows)
+
+    def run(order):
+        table = None
+        for i in order:
+            table = merge_latest(table, parts[i])
+        return table
+
+    forward = sorted(map(tuple, run([0, 1, 2]).collect()))
+    again = merge_latest(run([0, 1, 2]), parts[1])
+    assert sorted(map(tuple, again.collect())) == forward
+    assert sorted(map(tuple, run([2, 0, 1]).collect())) == forward
+    assert {r[1] for r in forward} == {3}
