@@ -2,10 +2,11 @@
 
 from poilens.streaming.current import (
     amenity_stream, start_current_restaurants, read_current_restaurants, compact_current,
-    start_branch_counts, read_branch_counts,
+    start_branch_counts, read_branch_counts, start_branch_counts_merged, read_branch_counts_merged,
 )
 
 __all__ = [
     "amenity_stream", "start_current_restaurants", "read_current_restaurants", "compact_current",
-    "start_branch_counts", "read_branch_counts",
+    "start_branch_counts", "read_branch_counts", "start_branch_counts_merged",
+    "read_branch_counts_merged",
 ]

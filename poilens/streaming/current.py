@@ -15,7 +15,11 @@ failure overwrites exactly the files it wrote the first time.
   batches into one snapshot.
 * Branch counts: a node that changes state emits -1 for its old
   (label, name) and +1 for its new one; each micro-batch adds its summed
-  deltas to the previous counts and writes ``<table>/batch=<id>``.
+  deltas to the previous counts. :func:`start_branch_counts_merged` does this
+  entirely in the JVM (built-in streaming aggregation plus a node-state log
+  that earlier micro-batches wrote); :func:`start_branch_counts` keeps the
+  per-node state in Python with ``applyInPandasWithState``, which suits small
+  or irregular batches but costs a Python call per node.
 """
 
 from __future__ import annotations
@@ -149,6 +153,75 @@ def start_branch_counts(spark: SparkSession, source_dir: str, table: str, checkp
     return writer.start()
 
 
+_NODE_STATE = "node_id bigint, version int, name string, is_franchise boolean, counted boolean"
+
+
+def start_branch_counts_merged(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
+                               files_per_batch: int = 1, available_now: bool = True,
+                               kinds=RESTAURANT_KINDS):
+    """Branch counts with node state kept by the built-in streaming aggregation.
+
+    Each micro-batch receives the newest state of every node it touched. The
+    state each node had before the batch is read from the node-state log that
+    earlier micro-batches appended (``<table>/states/batch=<id>``); nodes whose
+    version rose give -1 for the old (label, name) and +1 for the new one.
+    Counts are written to ``<table>/counts/batch=<id>``. Everything runs in the
+    JVM; a replayed micro-batch reads only logs of earlier ids and rewrites its
+    own, so replays are idempotent.
+    """
+    states = _node_states(amenity_stream(spark, source_dir, files_per_batch), kinds).select(
+        "node_id", "version", "name", "is_franchise",
+        (F.col("is_restaurant") & F.col("name").isNotNull()).alias("counted"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        earlier = [i for i in _batch_ids(spark, f"{table}/states") if i < batch_id]
+        touched = batch.select("node_id", "version", "name", "is_franchise", "counted")
+        if earlier:
+            log = spark.read.schema(_NODE_STATE).parquet(
+                *[f"{table}/states/batch={i:09d}" for i in earlier])
+            old = latest_versions(log.join(touched.select("node_id"), "node_id", "left_semi"))
+            old = old.select("node_id", F.col("version").alias("old_version"),
+                             F.col("name").alias("old_name"),
+                             F.col("is_franchise").alias("old_franchise"),
+                             F.col("counted").alias("old_counted"))
+            joined = touched.join(old, "node_id", "left")
+        else:
+            joined = (touched.withColumn("old_version", F.lit(None).cast("int"))
+                             .withColumn("old_name", F.lit(None).cast("string"))
+                             .withColumn("old_franchise", F.lit(None).cast("boolean"))
+                             .withColumn("old_counted", F.lit(None).cast("boolean")))
+        changed = joined.filter(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))
+        plus = changed.filter("counted").select("is_franchise", "name", F.lit(1).alias("delta"))
+        minus = changed.filter(F.coalesce(F.col("old_counted"), F.lit(False))).select(
+            F.col("old_franchise").alias("is_franchise"), F.col("old_name").alias("name"),
+            F.lit(-1).alias("delta"))
+        sums = plus.unionByName(minus).groupBy("is_franchise", "name").agg(F.sum("delta").alias("delta"))
+        previous = _latest_counts(spark, f"{table}/counts", before=batch_id)
+        if previous is None:
+            merged = sums.select("is_franchise", "name", F.col("delta").alias("counts"))
+        else:
+            merged = (previous.join(sums, ["is_franchise", "name"], "full_outer")
+                              .select("is_franchise", "name",
+                                      (F.coalesce("counts", F.lit(0)) + F.coalesce("delta", F.lit(0)))
+                                      .alias("counts")))
+        (merged.filter(F.col("counts") != 0)
+               .select("is_franchise", "name", F.col("counts").cast("bigint"))
+               .write.mode("overwrite").parquet(f"{table}/counts/batch={batch_id:09d}"))
+        (changed.select("node_id", "version", "name", "is_franchise", "counted")
+                .write.mode("overwrite").parquet(f"{table}/states/batch={batch_id:09d}"))
+
+    writer = (states.writeStream.outputMode("update")
+                    .option("checkpointLocation", checkpoint)
+                    .foreachBatch(merge))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_branch_counts_merged(spark: SparkSession, table: str) -> DataFrame:
+    """Counts written by :func:`start_branch_counts_merged`."""
+    return read_branch_counts(spark, f"{table}/counts")
+
+
 def _batch_ids(spark: SparkSession, table: str) -> list[int]:
     """Committed micro-batch ids of a table folder, via the Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -49,3 +49,9 @@ def test_branch_count_stream(spark):
     got, raw = run(spark, current.start_branch_counts, current.read_branch_counts)
     want = summary.branch_counts(prepare.labelled_restaurants(raw))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_branch_count_stream_in_the_jvm(spark):
+    got, raw = run(spark, current.start_branch_counts_merged, current.read_branch_counts_merged)
+    want = summary.branch_counts(prepare.labelled_restaurants(raw))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
