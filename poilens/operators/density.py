@@ -29,6 +29,8 @@ from poilens.functions.geo import BBox, mercator_cell
 from poilens.session import materialize, ship_package
 
 DENSITY_SCHEMA = "is_franchise boolean, ix int, iy int, lat double, lon double, density double"
+# Lattice columns or grid rows handled per Python call in the approximate density.
+BLOCK = 16
 
 
 def heat_cells(points: DataFrame, zoom: int = 11, cell_px: int = 16,
@@ -226,31 +228,47 @@ def _convolve(weights: DataFrame, bws: list[Bandwidth], steps: dict, bbox: BBox,
     params = {bw.label: (bw.h_lon, bw.h_lat, bw.n) for bw in bws}
 
     def pass_lat(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One lattice column bx: T[bx, iy] = sum_by W[bx, by] * Ky(gy[iy] - c_by).
+        # A block of lattice columns: T[bx, iy] = sum_by W[bx, by] * Ky(gy[iy] - c_by).
         lab = bool(pdf["is_franchise"].iloc[0])
         _, h_lat, _ = params[lab]
         _, dy = steps[lab]
         cy = bbox.lat_min + pdf["by"].to_numpy(dtype=np.float64) * dy
         ky = np.exp(-0.5 * ((gy[None, :] - cy[:, None]) / h_lat) ** 2)
-        t = pdf["w"].to_numpy(dtype=np.float64) @ ky
-        return pd.DataFrame({"is_franchise": lab, "bx": np.int32(pdf["bx"].iloc[0]),
-                             "iy": np.arange(n, dtype=np.int32), "t": t})
+        cols, inverse = np.unique(pdf["bx"].to_numpy(), return_inverse=True)
+        t = np.zeros((len(cols), n))
+        np.add.at(t, inverse, pdf["w"].to_numpy(dtype=np.float64)[:, None] * ky)
+        return pd.DataFrame({"is_franchise": lab,
+                             "bx": np.repeat(cols.astype(np.int32), n),
+                             "iy": np.tile(np.arange(n, dtype=np.int32), len(cols)),
+                             "t": t.ravel()})
 
     def pass_lon(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One grid row iy: D[ix, iy] = sum_bx Kx(gx[ix] - c_bx) * T[bx, iy].
+        # A block of grid rows: D[ix, iy] = sum_bx Kx(gx[ix] - c_bx) * T[bx, iy].
         lab = bool(pdf["is_franchise"].iloc[0])
         h_lon, h_lat, count = params[lab]
         dx, _ = steps[lab]
-        cx = bbox.lon_min + pdf["bx"].to_numpy(dtype=np.float64) * dx
+        cols, ci = np.unique(pdf["bx"].to_numpy(), return_inverse=True)
+        rows, ri = np.unique(pdf["iy"].to_numpy(), return_inverse=True)
+        t = np.zeros((len(cols), len(rows)))
+        t[ci, ri] = pdf["t"].to_numpy(dtype=np.float64)
+        cx = bbox.lon_min + cols.astype(np.float64) * dx
         kx = np.exp(-0.5 * ((gx[None, :] - cx[:, None]) / h_lon) ** 2)
-        d = pdf["t"].to_numpy(dtype=np.float64) @ kx / (2 * math.pi * count * h_lon * h_lat)
-        return pd.DataFrame({"is_franchise": lab, "ix": np.arange(n, dtype=np.int32),
-                             "iy": np.int32(pdf["iy"].iloc[0]), "density": d})
-
-    t = weights.groupBy("is_franchise", "bx").applyInPandas(
-        pass_lat, "is_franchise boolean, bx int, iy int, t double")
-    d = t.groupBy("is_franchise", "iy").applyInPandas(
-        pass_lon, "is_franchise boolean, ix int, iy int, density double")
+        d = (kx.T @ t) / (2 * math.pi * count * h_lon * h_lat)
+        return pd.DataFrame({"is_franchise": lab,
+                             "ix": np.repeat(np.arange(n, dtype=np.int32), len(rows)),
+                             "iy": np.tile(rows.astype(np.int32), n),
+                             "density": d.ravel()})
+
+    # Blocks of BLOCK lattice columns or grid rows per call keep the groups
+    # bounded by the grid size while cutting the number of Python calls.
+    t = (weights.withColumn("_blk", F.floor(F.col("bx") / BLOCK))
+                .groupBy("is_franchise", "_blk")
+                .applyInPandas(lambda pdf: pass_lat(pdf.drop(columns="_blk")),
+                               "is_franchise boolean, bx int, iy int, t double"))
+    d = (t.withColumn("_blk", F.floor(F.col("iy") / BLOCK))
+          .groupBy("is_franchise", "_blk")
+          .applyInPandas(lambda pdf: pass_lon(pdf.drop(columns="_blk")),
+                         "is_franchise boolean, ix int, iy int, density double"))
     nodes = _grid_frame(spark, bws, bbox, n)
     return (nodes.join(d, ["is_franchise", "ix", "iy"])
                  .select("is_franchise", "ix", "iy", "lat", "lon", "density"))
