@@ -150,14 +150,14 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int, *,
             solved.append(top)
             break
         cover = _cover_radius(metric, width, F.col("lat"))
-        top = materialize(top)
-        # A query is solved when `need` candidates are strictly inside its cover radius.
-        done = materialize(
-            top.groupBy("_qkey", "lat")
-               .agg(F.max("_d").alias("_dmax"), F.count(F.lit(1)).alias("_n"))
-               .filter((F.col("_n") >= need) & (F.col("_dmax") < cover))
-               .select("_qkey"))
-        solved.append(top.join(done, "_qkey", "left_semi"))
+        # A query is solved when `need` candidates are strictly inside its
+        # cover radius; the flag rides along with the kept candidates.
+        per_query = Window.partitionBy("_qkey")
+        flagged = materialize(
+            top.withColumn("_solved", (F.count(F.lit(1)).over(per_query) >= need)
+                           & (F.max("_d").over(per_query) < cover)))
+        solved.append(flagged.filter("_solved").drop("_solved"))
+        done = flagged.filter("_solved").select("_qkey")
         pending = materialize(pending.join(done, "_qkey", "left_anti"))
         if pending.isEmpty():
             break
