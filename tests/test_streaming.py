@@ -55,3 +55,19 @@ def test_branch_count_stream_in_the_jvm(spark):
     got, raw = run(spark, current.start_branch_counts_merged, current.read_branch_counts_merged)
     want = summary.branch_counts(prepare.labelled_restaurants(raw))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_compaction_equals_merge_on_read(spark):
+    from pyspark.sql import functions as F
+    root = tempfile.mkdtemp(prefix="stream-compact-")
+    inbox, table, ckpt = f"{root}/inbox", f"{root}/table", f"{root}/ckpt"
+    for rows in batches():
+        spark.createDataFrame(rows, AMENITY).coalesce(1).write.mode("append").parquet(inbox)
+        q = current.start_current_restaurants(spark, inbox, table, ckpt)
+        q.awaitTermination()
+        q.stop()
+    current.compact_current(spark, table, f"{root}/snapshot")
+    snap = (spark.read.parquet(f"{root}/snapshot").filter(F.col("is_restaurant"))
+                 .select("node_id", "version", "name", "lat", "lon", "is_franchise"))
+    view = current.read_current_restaurants(spark, table)
+    assert sorted(map(tuple, snap.collect())) == sorted(map(tuple, view.collect()))
