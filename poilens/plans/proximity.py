@@ -126,11 +126,16 @@ def amenity_mix_near_listings(spark: SparkSession, data_dir: str, radius_km: flo
     """Food, transport, parking and tourism amenities within walking distance of every listing."""
     cur = px.with_groups(_current_amenities(spark, data_dir), load_table(spark, data_dir, "amenity_groups"))
     cur = cur.filter(F.col("amenity_group").isin(*MIX_GROUPS))
+    # Amenities sharing a coordinate and group are searched once, with their count.
+    sites = (cur.groupBy("lat", "lon", "amenity_group").agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("site", F.monotonically_increasing_id()))
+    sites = materialize(sites)
     homes = _listing_points(spark, data_dir)
-    pairs = nb.within_radius(cur, homes, radius_km, point_id="node_id", anchor_id="listing_id",
-                             point_cols=("amenity_group",), with_distance=False)
+    pairs = nb.within_radius(sites, homes, radius_km, point_id="site", anchor_id="listing_id",
+                             point_cols=("amenity_group", "n"), with_distance=False)
     counts = pairs.groupBy("listing_id").agg(
-        *[F.count(F.when(F.col("amenity_group") == g, 1)).alias(g) for g in MIX_GROUPS])
+        *[F.sum(F.when(F.col("amenity_group") == g, F.col("n")).otherwise(0)).alias(g)
+          for g in MIX_GROUPS])
     out = homes.select("listing_id").join(counts, "listing_id", "left")
     return out.select("listing_id", *[F.coalesce(F.col(g), F.lit(0)).cast("bigint").alias(g)
                                       for g in MIX_GROUPS])
