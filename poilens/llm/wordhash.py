@@ -89,7 +89,8 @@ def _powers(base: int) -> np.ndarray:
 
 def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of ``data[start:end]`` for each pair, independent of its
-    place. Both `start` and `end` ascend. `lower` takes A-Z as a-z."""
+    place. Both `start` and `end` ascend. `data` holds bytes or 64-bit hashes;
+    `lower` takes the bytes A-Z as a-z."""
     codes = _LOWER_CODES if lower else _CODES
     powers, inverses = _powers(_BASE), _powers(_INVERSE)
     before, upto, shift = (np.empty(len(start), dtype=np.uint64) for _ in range(3))
@@ -98,7 +99,7 @@ def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool
     s = e = 0
     for at in range(0, len(data) + 1, _SLICE):
         part = data[at : at + _SLICE]
-        np.cumsum(codes[part] * powers[: len(part)], out=sums[1 : len(part) + 1])
+        np.cumsum((codes[part] if data.dtype == np.uint8 else part) * powers[: len(part)], out=sums[1 : len(part) + 1])
         s_to, e_to = np.searchsorted(start, at + _SLICE), np.searchsorted(end, at + _SLICE)
         places = start[s:s_to] - at
         before[s:s_to] = sums[places] * scale + carry
