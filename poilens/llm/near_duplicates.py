@@ -14,7 +14,7 @@ boilerplate line is then no key, and no link is lost whatever counts as frequent
 Groups of near copies would still make all pairs. So each key's sets are first
 held against one of them, the one with the fewest rare shingles, and what is
 linked becomes a component. Only sets of different components are then paired,
-if their sizes and the parities of their hashes allow the overlap. All
+if their sizes and counts of shingles by bin allow the overlap. All
 candidates are verified on the shingles themselves.
 
 Nulls and texts without words are linked with nothing. A text with fewer words
@@ -37,7 +37,8 @@ from poilens.sources.tables import load_table
 
 FREQUENT = 50  # sets with a shingle from which on it counts as frequent
 MOST_FREQUENT = 100_000  # shingles in the table of frequent ones; any others count as rare
-PARITY = 4  # 64-bit words of parities for each set
+BINS = 64  # into which the shingles of a set are counted, eight to a column
+BIN_COLUMNS = [f"bins{i}" for i in range(BINS // 8)]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -58,25 +59,25 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls on each place. Two sets differ by at
-    least as many shingles as their parities by places."""
-    places = (shingles >> np.uint64(40)) % np.uint64(PARITY * 64)
-    return np.packbits(np.bincount(places.astype(np.int64), minlength=PARITY * 64) & 1).view(np.int64)
+def _bins(shingles: np.ndarray) -> np.ndarray:
+    """Shingles by bin, a byte each. Two sets differ by at least as many shingles as
+    their bins do in total."""
+    counts = np.bincount(((shingles >> np.uint64(40)) % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+    return np.minimum(counts, 255).astype(np.uint8).view(np.int64)
 
 
-def add_sets(docs: DataFrame, text: str, size: int, keep: list[str] | None = None, parities: bool = False) -> DataFrame:
-    """Add `n_shingles` and `set_id` (null for an empty set), and the parities."""
+def add_sets(docs: DataFrame, text: str, size: int, keep: list[str] | None = None, bins: bool = False) -> DataFrame:
+    """Add `n_shingles` and `set_id` (null for an empty set), and the bins."""
     def sets(texts: pa.Array) -> dict[str, object]:
-        count, ids, odd = [], [], []
+        count, ids, counts = [], [], []
         for shingles in shingle_sets(texts, size):
             count.append(len(shingles))
             ids.append(_set_id(shingles) if len(shingles) else None)
-            odd.append(_parities(shingles) if parities else None)
-        columns = {f"odd{i}": np.array([o[i] for o in odd], dtype=np.int64) for i in range(PARITY)} if parities else {}
+            counts.append(_bins(shingles) if bins else None)
+        columns = {c: np.array([b[i] for b in counts], dtype=np.int64) for i, c in enumerate(BIN_COLUMNS)} if bins else {}
         return {"n_shingles": np.array(count, dtype=np.int64), "set_id": pa.array(ids, pa.int64()), **columns}
 
-    fields = "n_shingles bigint, set_id bigint" + "".join(f", odd{i} bigint" for i in range(PARITY)) * parities
+    fields = "n_shingles bigint, set_id bigint" + "".join(f", {c} bigint" for c in BIN_COLUMNS) * bins
     return map_texts(docs, text, fields, sets, keep)
 
 
@@ -152,9 +153,13 @@ def _index(texts: DataFrame, size: int, percent: int, frequent: np.ndarray) -> D
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Do the sizes and parities of two sets allow the overlap?"""
+    """Do the sizes and bins of two sets allow the overlap?"""
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    apart = sum(F.bit_count(F.col(f"{a}.odd{i}").bitwiseXOR(F.col(f"{b}.odd{i}"))) for i in range(PARITY))
+
+    def bin_(side: str, column: str, i: int) -> Column:
+        return F.shiftright(F.col(f"{side}.{column}"), 8 * i).bitwiseAND(F.lit(255))
+
+    apart = sum(F.abs(bin_(a, c, i) - bin_(b, c, i)) for c in BIN_COLUMNS for i in range(8))
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart * (100 + percent) <= (100 - percent) * (n + m))
 
 
@@ -206,16 +211,15 @@ def link_sets(docs: DataFrame, text: str, size: int, percent: int) -> tuple[Data
     the component of each set that is linked to another (`node`, `root`)."""
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = docs.withColumn("text_key", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    members = stored(add_sets(keyed, text, size, [c for c in keyed.columns if c != text], parities=True), "near-members")
-    odd = [f"odd{i}" for i in range(PARITY)]
-    sets = stored(members.where("set_id is not null").groupBy("set_id").agg(F.min("text_key").alias("text_key"), *[F.min(c).alias(c) for c in ["n_shingles", *odd]]), "near-nodes")
+    members = stored(add_sets(keyed, text, size, [c for c in keyed.columns if c != text], bins=True), "near-members")
+    sets = stored(members.where("set_id is not null").groupBy("set_id").agg(F.min("text_key").alias("text_key"), *[F.min(c).alias(c) for c in ["n_shingles", *BIN_COLUMNS]]), "near-nodes")
 
-    keys = _index(texts, size, percent, _frequent_shingles(texts, size)).distinct()
-    shared = keys.groupBy("key").count().where("count > 1").select("key")
-    index = stored(keys.join(shared, "key", "left_semi").join(sets.drop("text_key"), "set_id"), "near-index")
+    keys = _index(texts, size, percent, _frequent_shingles(texts, size))
+    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
+    index = stored(keys.join(shared, "key", "left_semi").distinct().join(sets.drop("text_key"), "set_id"), "near-index")
 
     # Each set against one set of its key.
-    facts = ["set_id", "n_shingles", *odd]
+    facts = ["set_id", "n_shingles", *BIN_COLUMNS]
     hubs = index.groupBy("key").agg(F.min(F.struct("rare", *facts)).alias("hub"))
     stars = (index.select("key", F.struct(*facts).alias("x")).join(hubs, "key").where(F.col("x.set_id") != F.col("hub.set_id"))
              .where(_may_link("x", "hub", percent)).select(F.least("x.set_id", "hub.set_id").alias("a"), F.greatest("x.set_id", "hub.set_id").alias("b")).distinct())
@@ -230,7 +234,7 @@ def link_sets(docs: DataFrame, text: str, size: int, percent: int) -> tuple[Data
                                  & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent))
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct().join(links, ["a", "b"], "left_anti"))
     more = _verified(rest, texts, sets, size, percent)
-    return members.drop("text_key", *odd), found if more.isEmpty() else components(links.unionByName(more))
+    return members.drop("text_key", *BIN_COLUMNS), found if more.isEmpty() else components(links.unionByName(more))
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ from poilens.session import ship_package
 from poilens.sources.tables import load_table
 
 LENGTH = 35
-SEED = 8
+SEED = 12
 
 
 def _text_key(text: str) -> list[F.Column]:
@@ -107,14 +107,25 @@ def _window_table(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "anchor bigint, window bigint, text_a bigint, text_b int, first int, alone boolean")
 
 
-def _by_text(rows: DataFrame, item: F.Column, name: str, item_bytes: int) -> DataFrame:
-    """A list of items per text. It is sent to all tasks if it is known to be small;
-    else the texts are shuffled to it."""
-    lists = stored(rows.groupBy("text_a", "text_b").agg(F.collect_list(item).alias(name)), f"passages-{name}")
+def _by_text(lists: DataFrame, name: str, item_bytes: int) -> DataFrame:
+    """A stored list of items per text. It is sent to all tasks if it is known to be
+    small; else the texts are shuffled to it."""
+    lists = stored(lists, f"passages-{name}")
     size = lists.agg(F.coalesce(F.sum(F.size(name) * item_bytes + 64), F.lit(0))).first()[0]
     return F.broadcast(lists) if size <= BROADCAST_BYTES else lists
 
 
+def _merged(stretches: F.Column) -> F.Column:
+    """Maximal stretches of a list that may overlap or touch."""
+    def add(done: F.Column, new: F.Column) -> F.Column:
+        last = F.element_at(done, -1)
+        longer = last.withField("past", F.greatest(last["past"], new["past"]))
+        return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["past"] >= new["first"]),
+                      F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(new)))
+
+    return F.aggregate(F.array_sort(stretches), F.slice(stretches, 1, 0), add)
+
+
 def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """Stretches of words that repeated windows cover: `text_a`, `text_b` (the key of
     the text), `first` word and `past`, the word after the last. They may overlap."""
@@ -130,7 +141,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH)
 
     mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     listed = kinds.join(mixed, "anchor", "left_semi").select("one.*", "anchor", (F.col("n") == 1).alias("alone"))
-    wanted = _by_text(listed, F.struct("anchor", "first", "last", "alone"), "wanted", 32)
+    anchor = F.struct("anchor", "first", "last", "alone")
+    wanted = _by_text(listed.groupBy("text_a", "text_b").agg(F.collect_list(anchor).alias("wanted")), "wanted", 48)
     one_each = texts.join(wanted, ["text_a", "text_b"]).select("text", "text_a", "text_b", "wanted")
     windows = stored(_window_table(one_each, length).distinct(), "passages-windows")
     twice = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
@@ -153,7 +165,9 @@ def remove_passages(docs: DataFrame, text: str = "text", length: int = LENGTH, k
     """`docs` without repeated passages: added are `kept_text` (the remaining words,
     joined by single spaces), `n_words` and `n_removed`."""
     keep = docs.columns if keep is None else keep
-    cuts = _by_text(repeated_passages(docs, text, length).distinct(), F.struct("first", "past"), "cuts", 16)
+    cuts = (repeated_passages(docs, text, length).groupBy("text_a", "text_b")
+            .agg(_merged(F.collect_set(F.struct("first", "past"))).alias("cuts")))
+    cuts = _by_text(cuts, "cuts", 32)
     names = {c: f"c{i}" for i, c in enumerate(keep)}
     keyed = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), *_text_key(text), *[F.col(f"`{c}`").alias(n) for c, n in names.items()])
     joined = keyed.join(cuts, ["text_a", "text_b"], "left").select(F.struct("text", "cuts").alias("both"), *names.values())

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from poilens.session import scratch_path, ship_package
 
 #: Tables up to this many bytes are sent whole to every task.
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
