@@ -45,7 +45,7 @@ def raw_words(text: str | Column) -> Column:
 
 def template_words(text: str | Column) -> Column:
     """The words of a text as a template. A name is a capitalised word inside a sentence."""
-    named = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), NAME, "s"), r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}[\p{L}\p{N}]*", NAME)
+    named = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), NAME, "s"), r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}\p{Ll}[\p{L}\p{N}]*", NAME)
     numbered = F.regexp_replace(_words(named), r"(?<![^ ])[0-9]+(?![^ ])", NUMBER)
     return F.split(F.regexp_replace(numbered, f"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?![^ ])", UNIT), " ")
 

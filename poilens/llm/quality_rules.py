@@ -139,8 +139,8 @@ def group_limits(counted: DataFrame, lang: str, source: str, counts: str = "coun
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(k).alias(k) for k in MEASURES]]
     by_lang = by_group.groupBy("lang_").agg(*merged).select(F.col("lang_").alias("lang__"), limits().alias("of_lang"))
     overall = by_group.agg(*merged).select(
-        F.struct(*[F.coalesce(F.kll_sketch_get_quantile_double(k, F.lit(0.5)), F.lit(0.0)).__add__(s).alias(k)
-                   for k, s in MEASURES.items()]).alias("of_all"))
+        F.when(F.col("n") > 0, F.struct(*[(F.kll_sketch_get_quantile_double(k, F.lit(0.5)) + s).alias(k)
+                                          for k, s in MEASURES.items()])).alias("of_all"))
     groups = by_group.select("lang_", "source_", limits().alias("of_group"))
     return (groups.join(by_lang, F.col("lang_").eqNullSafe(F.col("lang__")), "left").join(F.broadcast(overall))
             .select("lang_", "source_", F.coalesce("of_group", "of_lang", "of_all").alias("limits")))

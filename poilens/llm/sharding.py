@@ -68,11 +68,12 @@ def new_slot_map(sizes: DataFrame, shards: int = SHARDS) -> DataFrame:
 def rebalance(slot_map: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
     """The next version of a slot map, for `shards` shards.
 
-    Each shard gives up only the slots by which it exceeds an equal share, and a
-    shard that no longer exists gives up all; these go to the emptiest shards."""
+    Each shard gives up only the slots by which it exceeds an equal share, large
+    ones so that few move, and a shard that no longer exists gives up all; these
+    go to the emptiest shards."""
     held = slot_map.join(sizes, "virtual_slot")
     share = F.sum("slot_bytes").over(Window.partitionBy()) / shards
-    upto = F.sum("slot_bytes").over(Window.partitionBy("shard").orderBy(F.desc("slot_bytes"), "virtual_slot"))
+    upto = F.sum("slot_bytes").over(Window.partitionBy("shard").orderBy("slot_bytes", "virtual_slot"))
     marked = held.select("*", ((F.col("shard") < shards) & (upto <= share)).alias("stays"))
     staying = marked.where("stays")
     by_shard = (staying.groupBy("shard").agg(F.sum("slot_bytes").alias("held")).agg(
