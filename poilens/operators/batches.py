@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-_LOCAL_BITS = 33
+from pyspark.sql.window import Window
 
 
 def split_in_file_order(df: DataFrame, n: int) -> list[DataFrame]:
-    """Cut ``df`` into ``n`` consecutive batches of each input split.
+    """Cut the rows of a Parquet table into ``n`` consecutive batches.
 
-    Row positions come from the scan order, which is fixed for files, so each
-    batch re-reads the same rows. Every split contributes its first n-th to
-    batch 0, its second to batch 1, and so on.
+    A row's place is its file and its position in that file, which do not depend
+    on how Spark splits the files, so each row is in exactly one batch even if
+    the cluster grows or shrinks between two of them.
     """
-    mid = F.monotonically_increasing_id()
-    tagged = (df.withColumn("_task", F.shiftright(mid, _LOCAL_BITS))
-                .withColumn("_local", mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    sizes = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per input split: small by construction.
-    with_batch = (tagged.join(F.broadcast(sizes), "_task")
-                        .withColumn("_batch", F.floor(F.col("_local") * n / F.col("_rows"))))
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # One row per file.
+    files = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
+                          F.sum("_rows").over(Window.partitionBy()).alias("_total"))
+    with_batch = (placed.join(F.broadcast(starts), "_file")
+                        .withColumn("_batch", F.floor((F.col("_start") + F.col("_row")) * n / F.col("_total"))))
     return [with_batch.filter(F.col("_batch") == b).select(*df.columns) for b in range(n)]

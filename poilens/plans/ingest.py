@@ -94,19 +94,18 @@ def validate_amenities(spark: SparkSession, data_dir: str, quarantine: str | Non
                        passed_output: str | None = None) -> DataFrame:
     """Records breaking a basic rule, with the first rule broken.
 
-    Rejected rows go to ``quarantine`` (Parquet); the rows that pass are
-    written unchanged to ``passed_output`` when one is given. The count per
-    rule is logged. Returns the rejected rows read back.
+    Rejected rows go to ``quarantine`` (Parquet), the number of them per rule to
+    a table beside it with ``-counts`` added to its name, and the rows that pass
+    unchanged to ``passed_output``; all are in the shared scratch folder unless
+    named. Returns the rejected rows read back.
     """
     raw = load_table(spark, data_dir, "amenities")
     rejected, passed = quality.split_valid(raw)
     quarantine = quarantine or scratch_path(spark, "quarantine")
     rejected.write.mode("overwrite").parquet(quarantine)
-    if passed_output:
-        passed.write.mode("overwrite").parquet(passed_output)
-    stored = spark.read.parquet(quarantine)
-    for row in stored.groupBy("rule").count().collect():
-        log.info("rule %s: %d rejected records", row["rule"], row["count"])
+    passed.write.mode("overwrite").parquet(passed_output or scratch_path(spark, "passed"))
+    stored = spark.read.schema(rejected.schema).parquet(quarantine)
+    stored.groupBy("rule").count().write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}-counts")
     return stored.select("node_id", "version", "lat", "lon", "rule")
 
 

@@ -1,15 +1,16 @@
 """Text-file formats: JSON lines for records, headerless CSV for points.
 
 CSV is written losslessly: white space is never trimmed, a null is written as
-``\\N`` (so it differs from the empty string) and quoted values may hold commas,
-quotes and line breaks. Reading such files back needs ``multiLine``, which
+``\\N`` (so it differs from the empty string), a value that begins with a backslash
+gets another one, and quoted values may hold commas, quotes and line breaks. Reading such files back needs ``multiLine``, which
 makes each file one split; the writer therefore produces many parts by
 default so that reading stays parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from poilens.schemas import AMENITY, NAME_ENTRY, POINT, POINT_TEXT
@@ -36,6 +37,7 @@ _CSV_READ = {
     "escape": '"',
     "header": "false",
     "multiLine": "true",
+    "lineSep": "\n",
     "mode": "PERMISSIVE",
     "nanValue": "NaN",
 }
@@ -53,19 +55,32 @@ def write_pois(df: DataFrame, path: str, compression: str = "gzip") -> None:
        .option("ignoreNullFields", "false").json(path))
 
 
+def _escaped(name: str) -> Column:
+    """A leading backslash doubled, so no value looks like the null token."""
+    return F.when(F.col(name).startswith("\\"), F.concat(F.lit("\\"), F.col(name))).otherwise(F.col(name))
+
+
+def _unescaped(name: str) -> Column:
+    return F.when(F.col(name).startswith("\\"), F.expr(f"substring(`{name}`, 2)")).otherwise(F.col(name))
+
+
 def write_points(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with headerless, lossless CSV.
 
     ``single_file`` funnels the rows through one task; use it only for
     outputs known to be small.
     """
+    texts = {f.name: _escaped(f.name) for f in df.schema if isinstance(f.dataType, T.StringType)}
+    df = df.withColumns(texts) if texts else df
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
 
 def read_points(spark: SparkSession, path: str, schema: T.StructType = POINT) -> DataFrame:
     """Read points written by :func:`write_points` with a declared schema."""
-    return spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    df = spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    texts = {f.name: _unescaped(f.name) for f in schema if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(texts) if texts else df
 
 
 def read_point_text(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
