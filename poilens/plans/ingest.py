@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from poilens.session import scratch_path
 from poilens.sources import files
 from poilens.sources.tables import load_table, table_path
 
-log = logging.getLogger(__name__)
 
 
 def _amenities_typed(spark: SparkSession, data_dir: str) -> DataFrame:
