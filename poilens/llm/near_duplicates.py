@@ -133,17 +133,21 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tupl
 
 
 def _index(texts: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """One row for each key of each text's set."""
+    """One row for each key of each text's set; a task lists equal sets once."""
     ship_package(texts.sparkSession)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             keys, ids, rares, many = [np.empty(0, np.uint64)], [], [], []
             for shingles in shingle_sets(batch.column(0), size):
+                if not len(shingles) or (set_id := _set_id(shingles)) in seen:
+                    continue
+                seen.add(set_id)
                 found, rare = index_keys(shingles, frequent, percent)
                 if len(found):
                     keys.append(found)
-                    ids.append(_set_id(shingles))
+                    ids.append(set_id)
                     rares.append(rare)
                     many.append(len(found))
             arrays = [np.concatenate(keys).view(np.int64), np.repeat(np.array(ids, np.int64), many), np.repeat(np.array(rares, np.int32), many)]
@@ -164,27 +168,22 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (`a`, `b`) of set ids that are linked."""
+    """The pairs (`a`, `b`) of set ids that are linked. Texts travel, not their
+    shingles, which take several times the room."""
     pairs = stored(pairs, "near-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "text_key"), "set_id")
     wanted = small_table(stored(wanted, "near-wanted"), 64)
-    chosen = texts.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key").select("text", "set_id")
-
-    def pack(column: pa.Array) -> dict[str, object]:
-        return {"shingles": pa.array([s.tobytes() for s in shingle_sets(column, size)], pa.binary())}
-
-    packed = stored(map_texts(chosen, "text", "shingles binary", pack, ["set_id"]).dropDuplicates(["set_id"]), "near-sets")
+    chosen = stored(texts.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key").select("set_id", "text").dropDuplicates(["set_id"]), "near-texts")
 
     def check(both: pa.Array) -> dict[str, object]:
         linked = []
-        for x, y in zip(both.field(0), both.field(1), strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+        for x, y in zip(shingle_sets(both.field(0), size), shingle_sets(both.field(1), size), strict=True):
             common = len(x) + len(y) - len(np.union1d(x, y))
             linked.append(100 * common >= percent * (len(x) + len(y) - common))
         return {"linked": np.array(linked, dtype=bool)}
 
-    both = (pairs.join(packed.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a")
-            .join(packed.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b").select("a", "b", F.struct("x", "y").alias("both")))
+    both = (pairs.join(chosen.withColumnsRenamed({"set_id": "a", "text": "x"}), "a")
+            .join(chosen.withColumnsRenamed({"set_id": "b", "text": "y"}), "b").select("a", "b", F.struct("x", "y").alias("both")))
     return stored(map_texts(both, "both", "linked boolean", check, ["a", "b"]).where("linked").select("a", "b"), "near-links")
 
 
@@ -216,20 +215,22 @@ def link_sets(docs: DataFrame, text: str, size: int, percent: int) -> tuple[Data
 
     keys = _index(texts, size, percent, _frequent_shingles(texts, size))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
-    index = stored(keys.join(shared, "key", "left_semi").distinct().join(sets.drop("text_key"), "set_id"), "near-index")
+    index = stored(keys.join(shared, "key", "left_semi").distinct(), "near-index")
 
     # Each set against one set of its key.
-    facts = ["set_id", "n_shingles", *BIN_COLUMNS]
-    hubs = index.groupBy("key").agg(F.min(F.struct("rare", *facts)).alias("hub"))
-    stars = (index.select("key", F.struct(*facts).alias("x")).join(hubs, "key").where(F.col("x.set_id") != F.col("hub.set_id"))
-             .where(_may_link("x", "hub", percent)).select(F.least("x.set_id", "hub.set_id").alias("a"), F.greatest("x.set_id", "hub.set_id").alias("b")).distinct())
+    facts = F.struct("n_shingles", *BIN_COLUMNS)
+    known = small_table(sets.select("set_id", facts.alias("facts")), 128)
+    hubs = index.groupBy("key").agg(F.min_by("set_id", F.struct("rare", "set_id")).alias("hub"))
+    stars = index.join(hubs, "key").where("set_id != hub").select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
+    stars = (stars.join(known.withColumnsRenamed({"set_id": "a", "facts": "x"}), "a").join(known.withColumnsRenamed({"set_id": "b", "facts": "y"}), "b")
+             .where(_may_link("x", "y", percent)).select("a", "b"))
     links = _verified(stars, texts, sets, size, percent)
 
     # Then sets of different components against each other.
     found = components(links)
-    rooted = stored(index.join(found, F.col("set_id") == F.col("node"), "left").select("key", F.coalesce("root", "set_id").alias("root"), *facts), "near-rooted")
+    rooted = stored(index.join(found, F.col("set_id") == F.col("node"), "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root")), "near-rooted")
     open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    left = rooted.join(open_keys, "key", "left_semi")
+    left = rooted.join(open_keys, "key", "left_semi").join(known, "set_id").select("key", "set_id", "root", "facts.*")
     rest = (left.alias("x").join(left.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.set_id") < F.col("y.set_id"))
                                  & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent))
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct().join(links, ["a", "b"], "left_anti"))
