@@ -39,6 +39,8 @@ FREQUENT = 50  # sets with a shingle from which on it counts as frequent
 MOST_FREQUENT = 100_000  # shingles in the table of frequent ones; any others count as rare
 BINS = 64  # into which the shingles of a set are counted, eight to a column
 BIN_COLUMNS = [f"bins{i}" for i in range(BINS // 8)]
+PARITIES = 512  # finer bins, of which only odd or even is kept, 64 to a column
+PARITY_COLUMNS = [f"odd{i}" for i in range(PARITIES // 64)]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -66,6 +68,13 @@ def _bins(shingles: np.ndarray) -> np.ndarray:
     return np.minimum(counts, 255).astype(np.uint8).view(np.int64)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Which bins hold an odd number of shingles, a bit each. Two sets differ by at
+    least as many shingles as they have bits that differ."""
+    counts = np.bincount(((shingles >> np.uint64(20)) % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def add_sets(docs: DataFrame, text: str, size: int, keep: list[str] | None = None, bins: bool = False) -> DataFrame:
     """Add `n_shingles` and `set_id` (null for an empty set), and the bins."""
     def sets(texts: pa.Array) -> dict[str, object]:
@@ -73,11 +82,11 @@ def add_sets(docs: DataFrame, text: str, size: int, keep: list[str] | None = Non
         for shingles in shingle_sets(texts, size):
             count.append(len(shingles))
             ids.append(_set_id(shingles) if len(shingles) else None)
-            counts.append(_bins(shingles) if bins else None)
-        columns = {c: np.array([b[i] for b in counts], dtype=np.int64) for i, c in enumerate(BIN_COLUMNS)} if bins else {}
+            counts.append(np.concatenate([_bins(shingles), _parities(shingles)]) if bins else None)
+        columns = {c: np.array([b[i] for b in counts], dtype=np.int64) for i, c in enumerate(BIN_COLUMNS + PARITY_COLUMNS)} if bins else {}
         return {"n_shingles": np.array(count, dtype=np.int64), "set_id": pa.array(ids, pa.int64()), **columns}
 
-    fields = "n_shingles bigint, set_id bigint" + "".join(f", {c} bigint" for c in BIN_COLUMNS) * bins
+    fields = "n_shingles bigint, set_id bigint" + "".join(f", {c} bigint" for c in BIN_COLUMNS + PARITY_COLUMNS) * bins
     return map_texts(docs, text, fields, sets, keep)
 
 
@@ -156,15 +165,25 @@ def _index(texts: DataFrame, size: int, percent: int, frequent: np.ndarray) -> D
     return texts.mapInArrow(index, "key bigint, set_id bigint, rare int")
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Do the sizes and bins of two sets allow the overlap?"""
-    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+def _near_enough(apart: Column, n: Column, m: Column, percent: int) -> Column:
+    """May sets of n and m shingles be linked if at least `apart` shingles are in one only?"""
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart * (100 + percent) <= (100 - percent) * (n + m))
+
 
+def _parities_allow(a: str, b: str, percent: int) -> Column:
+    """Do the sizes and parities of two sets allow the overlap? Cheap enough for each pair of a key."""
+    apart = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in PARITY_COLUMNS)
+    return _near_enough(apart, F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"), percent)
+
+
+def _bins_allow(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs (`a`, `b`) whose sizes, parities and counts by bin allow the overlap."""
     def bin_(side: str, column: str, i: int) -> Column:
         return F.shiftright(F.col(f"{side}.{column}"), 8 * i).bitwiseAND(F.lit(255))
 
-    apart = sum(F.abs(bin_(a, c, i) - bin_(b, c, i)) for c in BIN_COLUMNS for i in range(8))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart * (100 + percent) <= (100 - percent) * (n + m))
+    apart = sum(F.abs(bin_("x", c, i) - bin_("y", c, i)) for c in BIN_COLUMNS for i in range(8))
+    both = pairs.join(known.withColumnsRenamed({"set_id": "a", "facts": "x"}), "a").join(known.withColumnsRenamed({"set_id": "b", "facts": "y"}), "b")
+    return both.where(_parities_allow("x", "y", percent) & _near_enough(apart, F.col("x.n_shingles"), F.col("y.n_shingles"), percent)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
@@ -211,31 +230,29 @@ def link_sets(docs: DataFrame, text: str, size: int, percent: int) -> tuple[Data
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = docs.withColumn("text_key", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
     members = stored(add_sets(keyed, text, size, [c for c in keyed.columns if c != text], bins=True), "near-members")
-    sets = stored(members.where("set_id is not null").groupBy("set_id").agg(F.min("text_key").alias("text_key"), *[F.min(c).alias(c) for c in ["n_shingles", *BIN_COLUMNS]]), "near-nodes")
+    sets = stored(members.where("set_id is not null").groupBy("set_id").agg(F.min("text_key").alias("text_key"), *[F.min(c).alias(c) for c in ["n_shingles", *BIN_COLUMNS, *PARITY_COLUMNS]]), "near-nodes")
 
     keys = _index(texts, size, percent, _frequent_shingles(texts, size))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
     index = stored(keys.join(shared, "key", "left_semi").distinct(), "near-index")
 
     # Each set against one set of its key.
-    facts = F.struct("n_shingles", *BIN_COLUMNS)
-    known = small_table(sets.select("set_id", facts.alias("facts")), 128)
+    facts = F.struct("n_shingles", *BIN_COLUMNS, *PARITY_COLUMNS)
+    known = small_table(sets.select("set_id", facts.alias("facts")), 192)
     hubs = index.groupBy("key").agg(F.min_by("set_id", F.struct("rare", "set_id")).alias("hub"))
     stars = index.join(hubs, "key").where("set_id != hub").select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
-    stars = (stars.join(known.withColumnsRenamed({"set_id": "a", "facts": "x"}), "a").join(known.withColumnsRenamed({"set_id": "b", "facts": "y"}), "b")
-             .where(_may_link("x", "y", percent)).select("a", "b"))
-    links = _verified(stars, texts, sets, size, percent)
+    links = _verified(_bins_allow(stars, known, percent), texts, sets, size, percent)
 
     # Then sets of different components against each other.
     found = components(links)
     rooted = stored(index.join(found, F.col("set_id") == F.col("node"), "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root")), "near-rooted")
     open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    left = rooted.join(open_keys, "key", "left_semi").join(known, "set_id").select("key", "set_id", "root", "facts.*")
+    left = rooted.join(open_keys, "key", "left_semi").join(known, "set_id").select("key", "set_id", "root", "facts.n_shingles", *[f"facts.{c}" for c in PARITY_COLUMNS])
     rest = (left.alias("x").join(left.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.set_id") < F.col("y.set_id"))
-                                 & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent))
+                                 & (F.col("x.root") != F.col("y.root")) & _parities_allow("x", "y", percent))
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct().join(links, ["a", "b"], "left_anti"))
-    more = _verified(rest, texts, sets, size, percent)
-    return members.drop("text_key", *BIN_COLUMNS), found if more.isEmpty() else components(links.unionByName(more))
+    more = _verified(_bins_allow(rest, known, percent), texts, sets, size, percent)
+    return members.drop("text_key", *BIN_COLUMNS, *PARITY_COLUMNS), found if more.isEmpty() else components(links.unionByName(more))
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
