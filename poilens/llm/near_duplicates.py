@@ -186,6 +186,40 @@ def _bins_allow(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     return both.where(_parities_allow("x", "y", percent) & _near_enough(apart, F.col("x.n_shingles"), F.col("y.n_shingles"), percent)).select("a", "b")
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Parities as above, of at least four bins for each shingle, so that they tell
+    long sets apart too."""
+    bins = 1 << max(9, (4 * len(shingles)).bit_length())
+    counts = np.bincount(((shingles >> np.uint64(20)) & np.uint64(bins - 1)).astype(np.int64), minlength=bins)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def least_apart(x: bytes, y: bytes) -> int:
+    """Shingles that are in only one of two sets, at least, by their sketches."""
+    a, b = (np.frombuffer(v, dtype=np.uint64) for v in (x, y))
+    while len(a) != len(b):  # half as many bins: each is the sum of two
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _sketches_allow(pairs: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (`a`, `b`) whose sketches allow the overlap."""
+    def draw(texts: pa.Array) -> dict[str, object]:
+        sets = [(len(s), sketch(s)) for s in shingle_sets(texts, size)]
+        return {"n": pa.array([n for n, _ in sets], pa.int64()), "sketch": pa.array([v for _, v in sets], pa.binary())}
+
+    def compare(both: pa.Array) -> dict[str, object]:
+        n = both.field(0).to_numpy() + both.field(1).to_numpy()
+        apart = [least_apart(x.as_py(), y.as_py()) for x, y in zip(both.field(2), both.field(3), strict=True)]
+        return {"near": np.array(apart, dtype=np.int64) * (100 + percent) <= (100 - percent) * n}
+
+    drawn = stored(map_texts(chosen, "text", "n bigint, sketch binary", draw, ["set_id"]), "near-sketches")
+    both = (pairs.join(drawn.withColumnsRenamed({"set_id": "a", "n": "n_x", "sketch": "x"}), "a")
+            .join(drawn.withColumnsRenamed({"set_id": "b", "n": "n_y", "sketch": "y"}), "b").select("a", "b", F.struct("n_x", "n_y", "x", "y").alias("both")))
+    return stored(map_texts(both, "both", "near boolean", compare, ["a", "b"]).where("near").select("a", "b"), "near-pairs")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (`a`, `b`) of set ids that are linked. Texts travel, not their
     shingles, which take several times the room."""
@@ -193,6 +227,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, pe
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "text_key"), "set_id")
     wanted = small_table(stored(wanted, "near-wanted"), 64)
     chosen = stored(texts.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key").select("set_id", "text").dropDuplicates(["set_id"]), "near-texts")
+    pairs = _sketches_allow(pairs, chosen, size, percent)
 
     def check(both: pa.Array) -> dict[str, object]:
         linked = []

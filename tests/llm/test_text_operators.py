@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from poilens.llm import (compression_classifier, decontamination, labelled_pages, mixing, near_duplicates, page_text,
@@ -131,6 +132,16 @@ def test_frequent_shingles_lose_no_link(docs, rows, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == len(groups) + without_words
 
 
+def test_sketches_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for n, m, common in [(1, 1, 0), (1, 1, 1), (120, 150, 110), (3000, 3300, 2900), (1000, 5000, 900)]:
+        both = rng.integers(0, 2**64, n + m - common, dtype=np.uint64)
+        x, y = both[:n], both[n - common :]
+        apart = near_duplicates.least_apart(near_duplicates.sketch(x), near_duplicates.sketch(y))
+        assert apart <= n + m - 2 * common
+        assert apart % 2 == (n + m) % 2
+
+
 def test_components_of_a_long_chain(spark):
     chain = list(range(200))
     random.Random(1).shuffle(chain)
