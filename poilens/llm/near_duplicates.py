@@ -273,7 +273,7 @@ def link_sets(docs: DataFrame, text: str, size: int, percent: int) -> tuple[Data
 
     # Each set against one set of its key.
     facts = F.struct("n_shingles", *BIN_COLUMNS, *PARITY_COLUMNS)
-    known = small_table(sets.select("set_id", facts.alias("facts")), 192)
+    known = sets.select("set_id", facts.alias("facts")).hint("merge")  # grows with the documents, so it is never sent whole
     hubs = index.groupBy("key").agg(F.min_by("set_id", F.struct("rare", "set_id")).alias("hub"))
     stars = index.join(hubs, "key").where("set_id != hub").select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
     links = _verified(_bins_allow(stars, known, percent), texts, sets, size, percent)
