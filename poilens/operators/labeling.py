@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poilens.functions.labels import brand_label, has_tag_key
@@ -113,3 +113,41 @@ def unmatched_list_names(names: DataFrame, venues: DataFrame) -> DataFrame:
                      .distinct())
     return (lookup.join(matched, F.col("_list_name") == F.col("_venue_name"), "left_anti")
                   .select(F.col("_list_name").alias("name")))
+
+
+def override_effect(venues: DataFrame, names: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Per override name: its label in force, its locations, and how many it relabels.
+
+    ``venues`` has ``name`` and ``is_tagged``. Of corrections made at the same time,
+    true is in force. List membership is looked up once per override name.
+    """
+    in_force = overrides.groupBy("name").agg(F.max(F.struct("changed_at", "is_franchise"))["is_franchise"].alias("is_franchise"))
+    in_force = mark_listed(in_force, names, "is_listed")
+    counted = (venues.join(small_side(in_force), "name")
+               .groupBy("name").agg(F.count(F.lit(1)).alias("locations"),
+                                    F.count_if(F.col("is_franchise") != (F.col("is_tagged") | F.col("is_listed"))).alias("changed")))
+    return in_force.join(counted, "name", "left").select(
+        "name", "is_franchise", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("locations", "changed")])
+
+
+def _compared(name: str) -> Column:
+    """The folded name with single spaces between words and none around it."""
+    return F.trim(F.regexp_replace(fold_name(name), r"[ \t\r\n]+", " "))
+
+
+def branches_of_listed_chains(venues: DataFrame, names: DataFrame) -> DataFrame:
+    """Venues whose name begins with the words of a listed chain, and the longest such chain.
+
+    ``venues`` has ``node_id`` and ``name``. List names lose a closing qualifier in
+    parentheses. Each name is looked up by its beginnings, as many words long as
+    the longest list name at most, so no name meets the whole list.
+    """
+    chains = (names.select(F.regexp_replace(_compared("name"), r" ?\([^()]*\)$", "").alias("chain_name"))
+              .filter((F.col("chain_name") != "") & ~F.col("chain_name").isin(*LIST_HEADINGS)).distinct())
+    longest = chains.agg(F.max(F.size(F.split("chain_name", " ")))).first()[0] or 0
+    words = F.split(_compared("name"), " ")
+    begins = F.transform(F.sequence(F.lit(1), F.least(F.size("words"), F.lit(max(longest, 1)))),
+                         lambda n: F.array_join(F.slice("words", 1, n), " "))
+    return (venues.withColumn("words", words).select("node_id", "name", F.explode(begins).alias("chain_name"))
+            .join(small_side(chains), "chain_name")
+            .groupBy("node_id").agg(F.first("name").alias("name"), F.max_by("chain_name", F.length("chain_name")).alias("chain_name")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poilens.functions.geo import STUDY_AREA, BBox, in_bbox, valid_coordinates
 from poilens.operators import density as dens
@@ -54,3 +55,14 @@ def approx_kernel_density(spark: SparkSession, data_dir: str, n: int = 300,
 def density_contour_levels(spark: SparkSession, data_dir: str, levels: int = 10) -> DataFrame:
     """Contour bands with rounded break values."""
     return dens.density_contour_levels(kernel_density(spark, data_dir), levels)
+
+
+def chain_density_difference(spark: SparkSession, data_dir: str, n: int = 300, bbox: BBox = STUDY_AREA) -> DataFrame:
+    """Chain density minus independent density at every grid node: where chains cluster more.
+
+    Each class's density integrates to 1. Without a density for both there are no rows.
+    """
+    signed = F.when(F.col("is_franchise"), F.col("density")).otherwise(-F.col("density"))
+    nodes = kernel_density(spark, data_dir, n, bbox).groupBy("ix", "iy").agg(
+        F.first("lat").alias("lat"), F.first("lon").alias("lon"), F.sum(signed).alias("difference"), F.count(F.lit(1)).alias("classes"))
+    return nodes.filter("classes = 2").drop("classes")

@@ -11,7 +11,7 @@ from poilens.functions.labels import brand_label
 from poilens.operators import quality, summary
 from poilens.operators.batches import split_in_file_order
 from poilens.operators.prepare import (RESTAURANT_KINDS, current_restaurants,
-                                       filter_amenities, label_column, latest_versions,
+                                       filter_amenities, label_column, labelled_restaurants, latest_versions,
                                        lower_name, lower_names)
 from poilens.operators.versions import merge_batches
 from poilens.schemas import AMENITY, POINT_TEXT
@@ -88,6 +88,21 @@ def point_export_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.branch_counts(pts).select("is_franchise", "name", "counts")
 
 
+def export_drift(spark: SparkSession, data_dir: str, exports: str) -> DataFrame:
+    """An earlier text export against today's restaurants: locations per name, side and class.
+
+    ``exports`` is a folder of headerless text files as :func:`files.write_points`
+    writes them: name, latitude, longitude and label, by position. Points with an
+    unreadable label are left out.
+    """
+    old = files.read_points(spark, exports, POINT_TEXT).select("name", quality.parse_flag("is_franchise").alias("is_franchise"), F.lit("exported").alias("side"))
+    new = labelled_restaurants(_amenities_typed(spark, data_dir)).select("name", "is_franchise", F.lit("current").alias("side"))
+    points = old.unionByName(new).filter(F.col("name").isNotNull() & F.col("is_franchise").isNotNull())
+    return points.groupBy("name").agg(*[
+        F.count_if((F.col("side") == side) & (F.col("is_franchise") == chain)).alias(f"{side}_{kind}")
+        for side in ("exported", "current") for kind, chain in (("chains", True), ("independents", False))])
+
+
 def validate_amenities(spark: SparkSession, data_dir: str, quarantine: str | None = None,
                        passed_output: str | None = None) -> DataFrame:
     """Records breaking a basic rule, with the first rule broken.

@@ -71,3 +71,15 @@ def unmatched_list_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List names that match no current restaurant."""
     rest = _named_restaurants(spark, data_dir)
     return labeling.unmatched_list_names(load_table(spark, data_dir, "chain_names"), rest)
+
+
+def override_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each manual correction changes, to audit the corrections."""
+    rest = _named_restaurants(spark, data_dir, brand_label().alias("is_tagged"))
+    return labeling.override_effect(rest, load_table(spark, data_dir, "chain_names"), load_table(spark, data_dir, "name_overrides"))
+
+
+def missed_chain_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants labelled independent whose names point to a listed chain."""
+    unlabelled = _combined(spark, data_dir).filter((F.col("source") == "none") & F.col("name").isNotNull())
+    return labeling.branches_of_listed_chains(unlabelled, load_table(spark, data_dir, "chain_names"))

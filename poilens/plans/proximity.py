@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from poilens.functions.geo import valid_coordinates
 from poilens.operators import neighbors as nb
 from poilens.operators import proximity as px
+from poilens.operators.counting import sums_within_radius
+from poilens.operators.history import with_chain_share
+from poilens.operators.ordering import ordered_index
 from poilens.operators.prepare import current_rows
 from poilens.plans.common import amenities, restaurants
+from poilens.schemas import GROUPED_AMENITY, RANKED_LISTING
 from poilens.session import materialize, scratch_path
+from poilens.sources import files
 from poilens.sources.tables import load_table
 
 # The groups counted around each listing.
@@ -126,19 +131,71 @@ def amenity_mix_near_listings(spark: SparkSession, data_dir: str, radius_km: flo
     """Food, transport, parking and tourism amenities within walking distance of every listing."""
     cur = px.with_groups(_current_amenities(spark, data_dir), load_table(spark, data_dir, "amenity_groups"))
     cur = cur.filter(F.col("amenity_group").isin(*MIX_GROUPS))
-    # Amenities sharing a coordinate and group are searched once, with their count.
-    sites = (cur.groupBy("lat", "lon", "amenity_group").agg(F.count(F.lit(1)).alias("n"))
-                .withColumn("site", F.monotonically_increasing_id()))
-    sites = materialize(sites)
-    homes = _listing_points(spark, data_dir)
-    pairs = nb.within_radius(sites, homes, radius_km, point_id="site", anchor_id="listing_id",
-                             point_cols=("amenity_group", "n"), with_distance=False)
-    counts = pairs.groupBy("listing_id").agg(
-        *[F.sum(F.when(F.col("amenity_group") == g, F.col("n")).otherwise(0)).alias(g)
-          for g in MIX_GROUPS])
-    out = homes.select("listing_id").join(counts, "listing_id", "left")
-    return out.select("listing_id", *[F.coalesce(F.col(g), F.lit(0)).cast("bigint").alias(g)
-                                      for g in MIX_GROUPS])
+    points = cur.select("lat", "lon", *[F.when(F.col("amenity_group") == g, 1).otherwise(0).alias(g) for g in MIX_GROUPS])
+    counts = _sums_near_listings(_listing_points(spark, data_dir), points, radius_km, MIX_GROUPS)
+    return counts.select("listing_id", *MIX_GROUPS)
+
+
+def _sums_near_listings(homes: DataFrame, points: DataFrame, radius_km: float, sums) -> DataFrame:
+    """`homes` with the sums of the points around each; 0 where nothing is near."""
+    near = sums_within_radius(points, homes, radius_km, list(sums))
+    return homes.join(near, ["lat", "lon"], "left").select(
+        *homes.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in sums])
+
+
+def _restaurants_near_listings(spark, data_dir, homes: DataFrame, radius_km: float) -> DataFrame:
+    points = _valid_restaurants(spark, data_dir).select(
+        "lat", "lon", F.col("is_franchise").cast("int").alias("chains"), (~F.col("is_franchise")).cast("int").alias("independents"))
+    return _sums_near_listings(homes, points, radius_km, ("chains", "independents"))
+
+
+def listing_chain_exposure(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
+    """Chain and independent restaurants around every listing, and the chain share."""
+    counts = _restaurants_near_listings(spark, data_dir, _listing_points(spark, data_dir), radius_km)
+    return with_chain_share(counts).select("listing_id", "chains", "independents", "chain_share")
+
+
+def lodging_area_comparison(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
+    """Per neighbourhood: its listings, their mean score and median price, and the restaurants around them.
+
+    A listing belongs to the neighbourhood that its text names, outer spaces and
+    case aside; of several spelled alike, to the first in code point order.
+    """
+    hoods = load_table(spark, data_dir, "neighbourhoods").select("neighbourhood")
+    known = hoods.groupBy(F.lower(F.trim("neighbourhood")).alias("spelling")).agg(F.min("neighbourhood").alias("area"))
+    usable = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("score", "price")]
+    homes = (_listings(spark, data_dir).dropDuplicates(["listing_id"]).filter(valid_coordinates("latitude", "longitude"))
+             .withColumn("spelling", F.lower(F.trim("neighbourhood"))).join(known, "spelling")
+             .select("area", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), *usable))
+    counts = _restaurants_near_listings(spark, data_dir, homes, radius_km)
+    both = F.col("chains") + F.col("independents")
+    areas = counts.groupBy(F.col("area").alias("neighbourhood")).agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("score").alias("mean_score"), F.median("price").alias("median_price"),
+        F.avg(both).alias("mean_restaurants"), F.try_divide(F.sum("chains"), F.sum(both)).alias("chain_share"))
+    return hoods.join(areas, "neighbourhood", "left").select(
+        "neighbourhood", F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"),
+        "mean_score", "median_price", "mean_restaurants", "chain_share")
+
+
+def proximity_input_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the two input files of the proximity map and return what reads back.
+
+    ``output/listings`` holds the ranked listings as CSV with a header row,
+    ``output/amenities`` the current amenities as JSON lines, with their group in
+    place of the category. ``output`` is a new folder, by default in the shared
+    scratch folder.
+    """
+    output = output or scratch_path(spark, "proximity-input")
+    usable = px.rankable_listings(_listings(spark, data_dir)).filter(~F.isnan("score"))
+    ranked = ordered_index(usable, [], [F.col("score").desc(), F.col("listing_id").asc()], "place")
+    files.write_points(ranked.select(F.col("listing_id").alias("id"), (F.col("place") + 1).alias("rank"), "name",
+                                     F.col("latitude").alias("lat"), F.col("longitude").alias("lon")), f"{output}/listings", header=True)
+    grouped = px.with_groups(_current_amenities(spark, data_dir), load_table(spark, data_dir, "amenity_groups"))
+    files.write_pois(grouped.select(F.col("node_id").alias("id"), F.col("amenity_group").alias("amenity"), "name", "lat", "lon"), f"{output}/amenities")
+    homes = files.read_points(spark, f"{output}/listings", RANKED_LISTING, header=True)
+    around = files.read_pois(spark, f"{output}/amenities", GROUPED_AMENITY)
+    both = homes.select(F.lit("listing").alias("kind"), "*").unionByName(around.select(F.lit("amenity").alias("kind"), "*"), allowMissingColumns=True)
+    return both.select("kind", "id", "rank", "amenity", "name", "lat", "lon")
 
 
 def nearest_chain_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,23 +207,10 @@ def nearest_chain_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_neighbour_counts(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
-    """Other restaurants, and other chains, within ``radius_km`` of every restaurant.
-
-    Restaurants sharing a coordinate are searched once: pairs are formed
-    between distinct coordinates carrying their counts.
-    """
-    rest = _valid_restaurants(spark, data_dir)
-    sites = (rest.groupBy("lat", "lon")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.count(F.when(F.col("is_franchise"), 1)).alias("chains"))
-                 .withColumn("site", F.monotonically_increasing_id()))
-    sites = materialize(sites)
-    pairs = nb.within_radius(sites, sites.withColumnRenamed("site", "anchor"), radius_km,
-                             point_id="site", anchor_id="anchor", point_cols=("n", "chains"),
-                             with_distance=False)
-    near = pairs.groupBy("anchor").agg(F.sum("n").alias("_n"), F.sum("chains").alias("_c"))
-    per_site = sites.join(near, F.col("site") == F.col("anchor")).select("lat", "lon", "_n", "_c")
-    out = rest.join(per_site, ["lat", "lon"])
+    """Other restaurants, and other chains, within ``radius_km`` of every restaurant."""
+    rest = materialize(_valid_restaurants(spark, data_dir).select("node_id", "is_franchise", "lat", "lon"))
+    points = rest.select("lat", "lon", F.lit(1).alias("_n"), F.col("is_franchise").cast("int").alias("_c"))
+    out = rest.join(sums_within_radius(points, rest, radius_km, ["_n", "_c"]), ["lat", "lon"])
     own = F.when(F.col("is_franchise"), 1).otherwise(0)
     return out.select("node_id", "is_franchise",
                       (F.col("_n") - 1).cast("bigint").alias("neighbours"),

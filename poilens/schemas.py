@@ -49,3 +49,19 @@ NAME_ENTRY = T.StructType([
     T.StructField("pos", T.LongType()),
     T.StructField("name", T.StringType()),
 ])
+
+# The input files of the proximity map: ranked listings, and amenities with their group.
+RANKED_LISTING = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("rank", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+])
+GROUPED_AMENITY = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("amenity", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+])

@@ -64,8 +64,8 @@ def _unescaped(name: str) -> Column:
     return F.when(F.col(name).startswith("\\"), F.expr(f"substring(`{name}`, 2)")).otherwise(F.col(name))
 
 
-def write_points(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with headerless, lossless CSV.
+def write_points(df: DataFrame, path: str, single_file: bool = False, header: bool = False) -> None:
+    """Overwrite ``path`` with lossless CSV, without a header row unless asked for.
 
     ``single_file`` funnels the rows through one task; use it only for
     outputs known to be small.
@@ -73,12 +73,12 @@ def write_points(df: DataFrame, path: str, single_file: bool = False) -> None:
     texts = {f.name: _escaped(f.name) for f in df.schema if isinstance(f.dataType, T.StringType)}
     df = df.withColumns(texts) if texts else df
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    out.write.mode("overwrite").options(**_CSV_WRITE | {"header": str(header).lower()}).csv(path)
 
 
-def read_points(spark: SparkSession, path: str, schema: T.StructType = POINT) -> DataFrame:
+def read_points(spark: SparkSession, path: str, schema: T.StructType = POINT, header: bool = False) -> DataFrame:
     """Read points written by :func:`write_points` with a declared schema."""
-    df = spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    df = spark.read.schema(schema).options(**_CSV_READ | {"header": str(header).lower()}).csv(path)
     texts = {f.name: _unescaped(f.name) for f in schema if isinstance(f.dataType, T.StringType)}
     return df.withColumns(texts) if texts else df
 
@@ -104,14 +104,3 @@ def write_name_list(df: DataFrame, path: str, compression: str | None = None) ->
     if compression:
         writer = writer.option("compression", compression)
     writer.json(path)
-
-
-def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON document that holds an array of records, inferring its schema."""
-    return spark.read.option("multiLine", True).json(path)
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file with a header row, inferring column types."""
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("escape", '"').option("multiLine", True).csv(path))

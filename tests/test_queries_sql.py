@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from poilens.plans import (classification, density, ingest, labels, names, proximity,
+from poilens.plans import (classification, density, history, ingest, labels, names, proximity,
                            reference_sql, reference_sql_names, study)
 
 import oracle
 
-MODULES = (study, ingest, labels, names, density, proximity, classification)
+MODULES = (study, history, ingest, labels, names, density, proximity, classification)
 # Statements that sum a kernel over every point and node: checked on the small tables only.
 HEAVY = {"kernel_density", "density_peaks", "density_bands", "knn_decision_surface"}
 
