@@ -142,7 +142,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH)
     mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     listed = kinds.join(mixed, "anchor", "left_semi").select("one.*", "anchor", (F.col("n") == 1).alias("alone"))
     anchor = F.struct("anchor", "first", "last", "alone")
-    wanted = _by_text(listed.groupBy("text_a", "text_b").agg(F.collect_list(anchor).alias("wanted")), "wanted", 48)
+    # Shuffled at every size: the list grows with the documents.
+    wanted = stored(listed.groupBy("text_a", "text_b").agg(F.collect_list(anchor).alias("wanted")), "passages-wanted").hint("merge")
     one_each = texts.join(wanted, ["text_a", "text_b"]).select("text", "text_a", "text_b", "wanted")
     windows = stored(_window_table(one_each, length).distinct(), "passages-windows")
     twice = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
