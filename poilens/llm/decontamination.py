@@ -6,10 +6,10 @@ contaminated if it shares a run of `RUN` template words with an item (or the
 whole item, if that is shorter) and the placeholders are filled consistently:
 where the item repeats a value, the document repeats its own.
 
-Documents contribute one window of `WINDOW` words in every `STRIDE`, items one
-at every word, so any shared run of WINDOW + STRIDE - 1 = RUN words holds a
-common window, and equal hashes find it. What they find is then compared word by
-word. Items shorter than RUN are found if a window of the document falls into them.
+Documents and items contribute a window of `WINDOW` words at every word, items
+shorter than that one window of their own length, and equal hashes find what may
+be common. A window is looked up by its own words and, if enough of its words are
+no placeholders, as a template. What is found is then compared word by word.
 
 Nulls and texts without words contain nothing. Equal texts have the same result.
 """
@@ -23,9 +23,8 @@ from poilens.llm.tables import let, small_table, stored
 from poilens.sources.tables import load_table
 
 WINDOW = 8
-STRIDE = 6
-RUN = WINDOW + STRIDE - 1
-LEAST_LITERAL = 4  # words of a window that are no placeholders
+RUN = 13
+LEAST_LITERAL = 4  # words of a template's window that are no placeholders
 
 NAME, NUMBER, UNIT = "§", "¤", "¢"
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "g", "kg", "grams", "pounds", "tons", "ml", "litres", "liters",
@@ -50,15 +49,25 @@ def template_words(text: str | Column) -> Column:
     return F.split(F.regexp_replace(numbered, f"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?![^ ])", UNIT), " ")
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """Hash and place of the windows that have enough literal words."""
-    def window(at: Column) -> Column:
-        part = F.slice(words, at + 1, WINDOW)
-        return F.struct(F.xxhash64(part).alias("window"), at.alias("at"),
-                        F.size(F.array_remove(F.array_remove(F.array_remove(part, NAME), NUMBER), UNIT)).alias("literal"))
+def _window(words: Column, at: Column, length: int) -> Column:
+    """Hash of the `length` words from `at` on."""
+    return F.xxhash64(F.lit(length), *[F.get(words, at + i) for i in range(length)])
 
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(stride)))
-    return F.transform(starts, window)
+
+def _item_windows(items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Hash and place of every window of the items: `item`, `n`, `window`, `item_at`, `verbatim`."""
+    placed = items.withColumn("n", F.size("words")).select("*", F.posexplode("raw").alias("item_at", "word"))
+    length = F.least("n", F.lit(WINDOW))
+    part = F.slice("words", F.col("item_at") + 1, length)
+    literal = F.size(F.filter(part, lambda w: ~w.isin(NAME, NUMBER, UNIT)))
+
+    def window(words: str) -> Column:
+        return F.coalesce(*[F.when(length == k, _window(F.col(words), F.col("item_at"), k)) for k in lengths])
+
+    ways = F.array(F.struct(window("raw").alias("window"), F.lit(True).alias("verbatim")),
+                   F.struct(F.when(literal >= LEAST_LITERAL, window("words")).alias("window"), F.lit(False).alias("verbatim")))
+    return (placed.where(F.col("item_at") + length <= F.col("n")).select("item", "n", "item_at", F.inline(ways))
+            .where("window is not null"))
 
 
 def _text_key(text: str) -> list[Column]:
@@ -68,8 +77,12 @@ def _text_key(text: str) -> list[Column]:
 
 def _compare(doc: str, item: str, shift: str) -> Column:
     """Word by word: the longest common run, and the values of its placeholders."""
+    def same(words: str, i: Column) -> Column:
+        at = F.col(shift) + i
+        return F.coalesce((at >= 0) & (F.get(F.col(f"{doc}.{words}"), at) == F.get(F.col(f"{item}.{words}"), i)), F.lit(False))
+
     words = F.transform(F.col(f"{item}.words"), lambda w, i: F.struct(
-        (F.get(F.col(f"{doc}.words"), F.col(shift) + i) == w).alias("same"), w.isin(NAME, NUMBER, UNIT).alias("slot"),
+        (same("words", i) | same("raw", i)).alias("same"), w.isin(NAME, NUMBER, UNIT).alias("slot"),
         F.get(F.col(f"{item}.raw"), i).alias("was"), F.get(F.col(f"{doc}.raw"), F.col(shift) + i).alias("now")))
 
     def longer(run: Column, word: Column) -> Column:
@@ -90,21 +103,32 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """Texts that hold benchmark items: `text_a`, `text_b` (the key of the text),
     `n_items`, `longest_run` in words, and whether a value was `changed`."""
     items = benchmark.select(F.col(item_text).alias("item_text")).where("item_text is not null").distinct()
-    items = stored(items.select(F.xxhash64("item_text").alias("item"), template_words("item_text").alias("words"), raw_words("item_text").alias("raw")), "benchmark-items")
-    spots = items.select("item", F.explode(_windows(F.col("words"), 1)).alias("w")).where(F.col("w.literal") >= LEAST_LITERAL)
-    spots = small_table(stored(spots.select("item", "w.window", F.col("w.at").alias("item_at")), "benchmark-windows"), 32)
+    items = items.select(F.xxhash64("item_text").alias("item"), template_words("item_text").alias("words"), raw_words("item_text").alias("raw"))
+    items = stored(items.where(F.col("raw")[0] != ""), "benchmark-items")
+    lengths = [r[0] for r in items.select(F.least(F.size("raw"), F.lit(WINDOW))).distinct().collect()] or [WINDOW]
+    spots = small_table(stored(_item_windows(items, lengths), "benchmark-windows"), 48)
 
     texts = docs.select(F.col(f"`{text}`").alias("text"))
-    windows = texts.select(*_text_key("text"), template_words("text").alias("words")).select("text_a", "text_b", F.explode(_windows(F.col("words"), STRIDE)).alias("w"))
-    found = (windows.select("text_a", "text_b", "w.window", "w.at").join(spots, "window")
-             .select("text_a", "text_b", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+    placed = (texts.select(*_text_key("text"), raw_words("text").alias("raw"), template_words("text").alias("words"))
+              .select("*", F.posexplode("raw").alias("at", "word")))
+    windows = placed.select("text_a", "text_b", "at", F.explode(F.array(
+        *[_window(F.col(words), F.col("at"), k) for k in lengths for words in ("raw", "words")])).alias("window"))
+    # A short item that stands there word for word needs no second place.
+    shift = F.col("at") - F.col("item_at")
+    place = F.when(~(F.col("verbatim") & (F.col("n") <= WINDOW)), shift)
+    found = (windows.join(spots, "window").groupBy("text_a", "text_b", "item", "n", place.alias("place")).agg(F.min(shift).alias("shift"))
+             .drop("place"))
     found = stored(found, "benchmark-candidates")
 
     wanted = small_table(stored(found.select("text_a", "text_b").distinct(), "benchmark-texts"), 32)
     held = texts.select("text", *_text_key("text")).join(wanted, ["text_a", "text_b"]).dropDuplicates(["text_a", "text_b"])
-    held = held.select("text_a", "text_b", F.struct(template_words("text").alias("words"), raw_words("text").alias("raw")).alias("doc"))
-    both = found.join(held, ["text_a", "text_b"]).join(items.select("item", F.struct("words", "raw").alias("of")), "item")
-    matches = both.select("text_a", "text_b", "item", F.size("of.words").alias("n"), _compare("doc", "of", "shift").alias("m"))
+    held = held.select("text_a", "text_b", template_words("text").alias("words"), raw_words("text").alias("raw"))
+    start = F.greatest("shift", F.lit(0)) + 1
+    parts = found.join(held, ["text_a", "text_b"]).select(
+        "text_a", "text_b", "item", "n", F.least("shift", F.lit(0)).alias("shift"),
+        F.struct(*[F.slice(c, start, F.col("n")).alias(c) for c in ("words", "raw")]).alias("doc"))
+    both = parts.join(items.select("item", F.struct("words", "raw").alias("of")), "item")
+    matches = both.select("text_a", "text_b", "item", "n", _compare("doc", "of", "shift").alias("m"))
     return (matches.where((F.col("m.run") >= F.least(F.lit(RUN), F.col("n"))) & F.col("m.consistent"))
             .groupBy("text_a", "text_b").agg(F.count_distinct("item").alias("n_items"), F.max("m.run").alias("longest_run"), F.max("m.changed").alias("changed")))
 

@@ -213,6 +213,20 @@ def test_leaks_also_with_other_values(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 7, 8}
 
 
+def _leaks(spark, items: list[str], texts: list[str]) -> set[int]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    return {r.doc_id for r in docs.collect()} - {r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()}
+
+
+def test_short_items_and_rows_of_numbers_leak_at_any_place(spark):
+    """The items and texts are made up."""
+    items = ["green owls read", "seven grey boats cross the bay at dawn", "codes 11 12 13 14 15 16 17 18 19 20 21 22 end"]
+    texts = [f"{'so ' * before}{item} and on" for item in items for before in range(7)]
+    clean = ["green owls write", "seven grey boats cross the bay at noon", "codes 31 32 33 34 35 36 37 38 39 40 41 42 end"]
+    assert _leaks(spark, items, texts + clean) == set(range(len(texts)))
+
+
 def test_token_counts_equal_the_tokenizer():
     from tokenizers import Tokenizer, models, pre_tokenizers
 
