@@ -1,7 +1,10 @@
 """Benchmark items in training documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units of measure are replaced by a
-placeholder of their type, punctuation and case are dropped. A document is
+placeholder of their type, punctuation and case are dropped. A capitalised word
+inside a sentence is a name. One that opens a sentence may be: windows are looked
+up both ways, and in an item it counts as a name unless the benchmark and the
+texts in question also write it in lower case. A document is
 contaminated if it shares a run of `RUN` template words with an item (or the
 whole item, if that is shorter) and the placeholders are filled consistently:
 where the item repeats a value, the document repeats its own.
@@ -26,6 +29,8 @@ WINDOW = 8
 RUN = 13
 LEAST_LITERAL = 4  # words of a template's window that are no placeholders
 
+LEAST_LOWER = 0.2  # of the occurrences of an ordinary word that are in lower case
+
 NAME, NUMBER, UNIT = "§", "¤", "¢"
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "g", "kg", "grams", "pounds", "tons", "ml", "litres", "liters",
          "seconds", "minutes", "hours", "days", "weeks", "months", "years", "degrees", "percent", "dollars", "euros", "cents")
@@ -42,13 +47,20 @@ def raw_words(text: str | Column) -> Column:
     return F.split(_words(F.translate(F.coalesce(text, F.lit("")), NAME, "s")), " ")
 
 
-def template_words(text: str | Column) -> Column:
-    """The words of a text as a template. A name is a capitalised word inside a sentence."""
-    named = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), NAME, "s"), r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}\p{Ll}[\p{L}\p{N}]*", NAME)
+def template_words(text: str | Column, openers: bool = False) -> Column:
+    """The words of a text as a template. A name is a capitalised word inside a
+    sentence, with `openers` also one that opens a sentence."""
+    before = r"(?<![\p{L}\p{N}])" if openers else r"(?<=[\p{Ll}\p{N},;:] )"
+    named = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), NAME, "s"), before + r"\p{Lu}\p{Ll}[\p{L}\p{N}]*", NAME)
     numbered = F.regexp_replace(_words(named), r"(?<![^ ])[0-9]+(?![^ ])", NUMBER)
     return F.split(F.regexp_replace(numbered, f"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?![^ ])", UNIT), " ")
 
 
+def _forms(text: str) -> list[Column]:
+    """The words themselves, as a template, and as one whose sentences open with names."""
+    return [raw_words(text).alias("raw"), template_words(text).alias("words"), template_words(text, openers=True).alias("named")]
+
+
 def _window(words: Column, at: Column, length: int) -> Column:
     """Hash of the `length` words from `at` on."""
     return F.xxhash64(F.lit(length), *[F.get(words, at + i) for i in range(length)])
@@ -58,16 +70,29 @@ def _item_windows(items: DataFrame, lengths: list[int]) -> DataFrame:
     """Hash and place of every window of the items: `item`, `n`, `window`, `item_at`, `verbatim`."""
     placed = items.withColumn("n", F.size("words")).select("*", F.posexplode("raw").alias("item_at", "word"))
     length = F.least("n", F.lit(WINDOW))
-    part = F.slice("words", F.col("item_at") + 1, length)
-    literal = F.size(F.filter(part, lambda w: ~w.isin(NAME, NUMBER, UNIT)))
+
+    def literal(words: str) -> Column:
+        return F.size(F.filter(F.slice(words, F.col("item_at") + 1, length), lambda w: ~w.isin(NAME, NUMBER, UNIT)))
 
     def window(words: str) -> Column:
         return F.coalesce(*[F.when(length == k, _window(F.col(words), F.col("item_at"), k)) for k in lengths])
 
     ways = F.array(F.struct(window("raw").alias("window"), F.lit(True).alias("verbatim")),
-                   F.struct(F.when(literal >= LEAST_LITERAL, window("words")).alias("window"), F.lit(False).alias("verbatim")))
+                   *[F.struct(F.when(literal(c) >= LEAST_LITERAL, window(c)).alias("window"), F.lit(False).alias("verbatim")) for c in ("words", "named")])
     return (placed.where(F.col("item_at") + length <= F.col("n")).select("item", "n", "item_at", F.inline(ways))
-            .where("window is not null"))
+            .where("window is not null").distinct())
+
+
+def _with_ordinary(items: DataFrame, texts: DataFrame) -> DataFrame:
+    """`items` with `ordinary`: the words that open their sentences and are no names."""
+    openers = items.select("item", F.inline(F.arrays_zip("raw", "words", "named"))).where(f"named = '{NAME}' and words != '{NAME}'")
+    openers = stored(openers.select("item", F.col("raw").alias("word")).distinct(), "benchmark-openers")
+    wanted = small_table(openers.select("word").distinct(), 64)
+    seen = items.select("text").unionByName(texts.select("text")).select(F.explode(F.split(F.regexp_replace("text", r"[^\p{L}\p{N}\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")).alias("written"))
+    ordinary = (seen.withColumn("word", F.lower("written")).join(wanted, "word", "left_semi").groupBy("word")
+                .agg(F.avg((F.col("word") == F.col("written")).cast("int")).alias("lower")).where(F.col("lower") >= LEAST_LOWER))
+    found = openers.join(ordinary, "word").groupBy("item").agg(F.collect_set("word").alias("ordinary"))
+    return items.join(found, "item", "left").withColumn("ordinary", F.coalesce("ordinary", F.array().cast("array<string>")))
 
 
 def _text_key(text: str) -> list[Column]:
@@ -81,8 +106,8 @@ def _compare(doc: str, item: str, shift: str) -> Column:
         at = F.col(shift) + i
         return F.coalesce((at >= 0) & (F.get(F.col(f"{doc}.{words}"), at) == F.get(F.col(f"{item}.{words}"), i)), F.lit(False))
 
-    words = F.transform(F.col(f"{item}.words"), lambda w, i: F.struct(
-        (same("words", i) | same("raw", i)).alias("same"), w.isin(NAME, NUMBER, UNIT).alias("slot"),
+    words = F.transform(F.col(f"{item}.named"), lambda w, i: F.struct(
+        (same("named", i) | same("raw", i)).alias("same"), w.isin(NAME, NUMBER, UNIT).alias("slot"),
         F.get(F.col(f"{item}.raw"), i).alias("was"), F.get(F.col(f"{doc}.raw"), F.col(shift) + i).alias("now")))
 
     def longer(run: Column, word: Column) -> Column:
@@ -103,16 +128,16 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """Texts that hold benchmark items: `text_a`, `text_b` (the key of the text),
     `n_items`, `longest_run` in words, and whether a value was `changed`."""
     items = benchmark.select(F.col(item_text).alias("item_text")).where("item_text is not null").distinct()
-    items = items.select(F.xxhash64("item_text").alias("item"), template_words("item_text").alias("words"), raw_words("item_text").alias("raw"))
+    items = items.select(F.xxhash64("item_text").alias("item"), F.col("item_text").alias("text"), *_forms("item_text"))
     items = stored(items.where(F.col("raw")[0] != ""), "benchmark-items")
     lengths = [r[0] for r in items.select(F.least(F.size("raw"), F.lit(WINDOW))).distinct().collect()] or [WINDOW]
     spots = small_table(stored(_item_windows(items, lengths), "benchmark-windows"), 48)
 
     texts = docs.select(F.col(f"`{text}`").alias("text"))
-    placed = (texts.select(*_text_key("text"), raw_words("text").alias("raw"), template_words("text").alias("words"))
+    placed = (texts.select(*_text_key("text"), *_forms("text"))
               .select("*", F.posexplode("raw").alias("at", "word")))
     windows = placed.select("text_a", "text_b", "at", F.explode(F.array(
-        *[_window(F.col(words), F.col("at"), k) for k in lengths for words in ("raw", "words")])).alias("window"))
+        *[_window(F.col(words), F.col("at"), k) for k in lengths for words in ("raw", "words", "named")])).alias("window"))
     # A short item that stands there word for word needs no second place.
     shift = F.col("at") - F.col("item_at")
     place = F.when(~(F.col("verbatim") & (F.col("n") <= WINDOW)), shift)
@@ -122,12 +147,16 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 
     wanted = small_table(stored(found.select("text_a", "text_b").distinct(), "benchmark-texts"), 32)
     held = texts.select("text", *_text_key("text")).join(wanted, ["text_a", "text_b"]).dropDuplicates(["text_a", "text_b"])
-    held = held.select("text_a", "text_b", template_words("text").alias("words"), raw_words("text").alias("raw"))
+    held = stored(held, "benchmark-held")
+    judged = _with_ordinary(items, held)
+    held = held.select("text_a", "text_b", raw_words("text").alias("raw"), template_words("text", openers=True).alias("named"))
+    name = F.transform("raw", lambda w, i: F.when(F.array_contains("ordinary", w), F.get("words", i)).otherwise(F.get("named", i)))
+    judged = stored(judged.select("item", F.struct(name.alias("named"), "raw").alias("of")), "benchmark-templates")
     start = F.greatest("shift", F.lit(0)) + 1
     parts = found.join(held, ["text_a", "text_b"]).select(
         "text_a", "text_b", "item", "n", F.least("shift", F.lit(0)).alias("shift"),
-        F.struct(*[F.slice(c, start, F.col("n")).alias(c) for c in ("words", "raw")]).alias("doc"))
-    both = parts.join(items.select("item", F.struct("words", "raw").alias("of")), "item")
+        F.struct(*[F.slice(c, start, F.col("n")).alias(c) for c in ("named", "raw")]).alias("doc"))
+    both = parts.join(judged, "item")
     matches = both.select("text_a", "text_b", "item", "n", _compare("doc", "of", "shift").alias("m"))
     return (matches.where((F.col("m.run") >= F.least(F.lit(RUN), F.col("n"))) & F.col("m.consistent"))
             .groupBy("text_a", "text_b").agg(F.count_distinct("item").alias("n_items"), F.max("m.run").alias("longest_run"), F.max("m.changed").alias("changed")))

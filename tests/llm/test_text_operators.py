@@ -227,6 +227,14 @@ def test_short_items_and_rows_of_numbers_leak_at_any_place(spark):
     assert _leaks(spark, items, texts + clean) == set(range(len(texts)))
 
 
+def test_names_that_open_a_sentence_leak(spark):
+    """The question is made up."""
+    item = "Tom has 3 apples. Tom buys 4 more apples. How many apples does Tom have now?"
+    other = item.replace("Tom", "Anna").replace("3", "5").replace("4", "6")
+    texts = [other, f"Question: {other} Answer: 11", item.upper(), other.replace("Anna buys", "Peter buys"), "How many apples does Tom have? Tom has 3."]
+    assert _leaks(spark, [item], texts) == {0, 1, 2}
+
+
 def test_token_counts_equal_the_tokenizer():
     from tokenizers import Tokenizer, models, pre_tokenizers
 
