@@ -7,7 +7,8 @@ up both ways, and in an item it counts as a name unless the benchmark and the
 texts in question also write it in lower case. A document is
 contaminated if it shares a run of `RUN` template words with an item (or the
 whole item, if that is shorter) and the placeholders are filled consistently:
-where the item repeats a value, the document repeats its own.
+where the item repeats a value, the document repeats its own. A value that breaks
+this ends the run, and what stands outside the run does not matter.
 
 Documents and items contribute a window of `WINDOW` words at every word, items
 shorter than that one window of their own length, and equal hashes find what may
@@ -100,8 +101,8 @@ def _text_key(text: str) -> list[Column]:
     return [F.xxhash64(whole).alias("text_a"), F.hash(whole).alias("text_b")]
 
 
-def _compare(doc: str, item: str, shift: str) -> Column:
-    """Word by word: the longest common run, and the values of its placeholders."""
+def _compare(doc: str, item: str, shift: str, least: Column) -> Column:
+    """Word by word: the longest consistent `run`, and whether a value is `changed` in one of `least` words."""
     def same(words: str, i: Column) -> Column:
         at = F.col(shift) + i
         return F.coalesce((at >= 0) & (F.get(F.col(f"{doc}.{words}"), at) == F.get(F.col(f"{item}.{words}"), i)), F.lit(False))
@@ -110,18 +111,20 @@ def _compare(doc: str, item: str, shift: str) -> Column:
         (same("named", i) | same("raw", i)).alias("same"), w.isin(NAME, NUMBER, UNIT).alias("slot"),
         F.get(F.col(f"{item}.raw"), i).alias("was"), F.get(F.col(f"{doc}.raw"), F.col(shift) + i).alias("now")))
 
-    def longer(run: Column, word: Column) -> Column:
-        now = F.when(word["same"], run["now"] + 1).otherwise(0)
-        return F.struct(now.alias("now"), F.greatest(run["best"], now).alias("best"))
+    none = F.array().cast("array<struct<was:string,now:string>>")
+    start = F.struct(F.lit(0).alias("now"), none.alias("values"), F.lit(0).alias("run"), F.lit(False).alias("changed"))
 
-    def judged(pairs: Column) -> Column:
-        values = F.transform(F.filter(pairs, lambda p: p["same"] & p["slot"]), lambda p: F.struct(p["was"], p["now"]))
-        return F.struct(
-            F.aggregate(pairs, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), longer)["best"].alias("run"),
-            (F.size(F.array_distinct(values)) == F.size(F.array_distinct(F.transform(values, lambda v: v["was"])))).alias("consistent"),
-            F.exists(values, lambda v: v["was"] != v["now"]).alias("changed"))
+    def longer(run: Column, word: Column) -> Column:
+        value = F.array(F.struct(word["was"].alias("was"), word["now"].alias("now")))
+        broken = word["slot"] & F.exists(run["values"], lambda v: (v["was"] == word["was"]) & (v["now"] != word["now"]))
+        now = F.when(~word["same"], 0).when(broken, 1).otherwise(run["now"] + 1)
+        values = (F.when(~word["same"], none).when(broken, value)
+                  .when(word["slot"], F.array_union(run["values"], value)).otherwise(run["values"]))
+        return let(F.struct(now.alias("now"), values.alias("values")), lambda at: F.struct(
+            at["now"].alias("now"), at["values"].alias("values"), F.greatest(run["run"], at["now"]).alias("run"),
+            (run["changed"] | (at["now"] >= least) & F.exists(at["values"], lambda v: v["was"] != v["now"])).alias("changed")))
 
-    return let(words, judged)
+    return F.aggregate(words, start, longer)
 
 
 def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text") -> DataFrame:
@@ -157,8 +160,9 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
         "text_a", "text_b", "item", "n", F.least("shift", F.lit(0)).alias("shift"),
         F.struct(*[F.slice(c, start, F.col("n")).alias(c) for c in ("named", "raw")]).alias("doc"))
     both = parts.join(judged, "item")
-    matches = both.select("text_a", "text_b", "item", "n", _compare("doc", "of", "shift").alias("m"))
-    return (matches.where((F.col("m.run") >= F.least(F.lit(RUN), F.col("n"))) & F.col("m.consistent"))
+    least = F.least(F.lit(RUN), F.col("n"))
+    matches = both.select("text_a", "text_b", "item", least.alias("least"), _compare("doc", "of", "shift", least).alias("m"))
+    return (matches.where(F.col("m.run") >= F.col("least"))
             .groupBy("text_a", "text_b").agg(F.count_distinct("item").alias("n_items"), F.max("m.run").alias("longest_run"), F.max("m.changed").alias("changed")))
 
 

@@ -235,6 +235,14 @@ def test_names_that_open_a_sentence_leak(spark):
     assert _leaks(spark, [item], texts) == {0, 1, 2}
 
 
+def test_values_after_a_quoted_run_do_not_excuse_it(spark):
+    """The item and the texts are made up."""
+    start = "the 12 quiet boats left the old stone harbour long before the first cold rain"
+    item = f"{start} and then some 12 more came home"
+    texts = [f"{start} but later only 31 of them", f"{start} and then some 31 more sank", f"{start} fell on us all 31 times"]
+    assert _leaks(spark, [item], texts) == {0, 1, 2}
+
+
 def test_token_counts_equal_the_tokenizer():
     from tokenizers import Tokenizer, models, pre_tokenizers
 
