@@ -30,6 +30,7 @@ from poilens.sources.tables import load_table
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head iframe noscript object script style svg template title".split())
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 LABEL = "data-main"  # attribute of elements that hold main text, in labelled pages
 
 
@@ -49,7 +50,14 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
 
+    def end_head(self) -> None:
+        """What cannot stand in a head ends it, since its end tag may be left out."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.flush()
             if tag != "p" or self.open and self.open[-1][0] == "p":
@@ -73,6 +81,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         self.parts.append(data)
         if any(tag == "a" for tag, _, _ in self.open):
             self.linked += len(data)

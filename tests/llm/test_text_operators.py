@@ -280,6 +280,13 @@ def test_page_text_on_unseen_pages():
     assert page_text.main_text(None, field) == page_text.main_text("", field) == ""
 
 
+def test_head_without_an_end_tag():
+    for start in ("<body>", "", "<body class=x>"):
+        page = f"<html><head><meta charset=utf-8><title>Hidden</title><style>p {{}}</style>\n{start}<p>One.</p><p>Two.</p>"
+        assert [b.text for b in page_text.leaf_blocks(page)] == ["One.", "Two."]
+        assert page_text.leaf_blocks(page) == page_text.leaf_blocks(page.replace("</style>", "</style></head>"))
+
+
 def test_entities_equal_the_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     draw = random.Random(5)
