@@ -27,10 +27,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def small_table(table: DataFrame, row_bytes: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if its row count times `row_bytes`, the
-    most that a row takes, is within `max_bytes`. A larger one is left to a
-    shuffle join."""
-    return F.broadcast(table) if table.count() * row_bytes <= max_bytes else table
+    """Mark a stored table for broadcast if it takes at most `max_bytes`: `row_bytes`
+    a row and what its texts hold. A larger one is left to a shuffle join."""
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) for f in table.schema if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    size = table.agg(F.sum(sum(texts, F.lit(row_bytes).cast("long")))).first()[0] or 0
+    return F.broadcast(table) if size <= max_bytes else table
 
 
 def free_name(df: DataFrame | Iterable[str], name: str) -> str:

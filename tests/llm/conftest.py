@@ -1,0 +1,9 @@
+"""Small tables that the tests of several text operators share."""
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def no_key():
+    """Sorts rows that hold nulls."""
+    return lambda row: tuple((v is None, v) for v in row)
