@@ -32,7 +32,6 @@ from poilens.llm.midstates import BLOCK, FAN_OUT, fold, refold
 from poilens.llm.tables import small_table, stored
 from poilens.operators.ordering import ordered_index
 from poilens.session import scratch_path, ship_package
-from poilens.sources.tables import load_table
 
 _BITS = FAN_OUT.bit_length() - 1
 _ROUTE = "array<struct<children:string,states:binary>>"
@@ -222,16 +221,10 @@ def _refold_runs(batch: pa.RecordBatch, top_depth: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=["key", "leaf", "subroot", "folded_root", "proof_sha256"])
 
 
-def verify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of the `documents` table, and which rows still fit its root
-    after a fifth of the texts was changed to lower case (A-Z only)."""
-    docs = load_table(spark, data_dir, "documents")
-    fields = ["doc_id", "source", "lang", "n_chars"]
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    leaf, new_leaf = (record_digest([*map(F.col, fields), text]) for text in (F.col("text"), lower))
-    is_changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    manifest = build_manifest(docs.select("source", F.col("doc_id").alias("key"), leaf.alias("leaf"), F.when(is_changed, new_leaf).alias("new_leaf")))
-    changed = manifest.leaves.withColumn("new_leaf", F.coalesce("new_leaf", "leaf"))
+def verify_changes(records: DataFrame) -> DataFrame:
+    """Build the manifest of records (`source`, `key`, `leaf`) and say of each whether
+    it would still fit the root with `new_leaf`, its present digest."""
+    manifest = build_manifest(records)
     root = F.lit(manifest.root).cast("string")
-    return fold_changes(manifest, changed).select(
-        F.col("key").alias("doc_id"), "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified"))
+    return fold_changes(manifest, manifest.leaves).select(
+        "key", "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified"))

@@ -3,8 +3,10 @@
 import hashlib
 import random
 import zlib
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from poilens.llm import manifest, midstates
 
@@ -49,10 +51,17 @@ def _expected(rows: list[tuple]) -> dict[int, tuple]:
     return out
 
 
-def _check(spark, tmp_path, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    got = manifest.verify_documents(spark, str(tmp_path)).collect()
-    assert {r.doc_id: (r.leaf, r.subroot, r.root, r.proof_sha256, r.verified) for r in got} == _expected(rows)
+def _records(spark, rows: list[tuple]):
+    """A fifth of the texts is in lower case now."""
+    docs = spark.createDataFrame(rows, SCHEMA)
+    now = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    leaf, new_leaf = (manifest.record_digest([*map(F.col, ("doc_id", "source", "lang", "n_chars")), text]) for text in (F.col("text"), now))
+    return docs.select("source", F.col("doc_id").alias("key"), leaf.alias("leaf"), new_leaf.alias("new_leaf"))
+
+
+def _check(spark, rows: list[tuple]) -> None:
+    got = manifest.verify_changes(_records(spark, rows)).collect()
+    assert {r.key: (r.leaf, r.subroot, r.root, r.proof_sha256, r.verified) for r in got} == _expected(rows)
     assert len(got) == len(rows)
     assert all((r.folded_root == r.root) == r.verified for r in got)
 
@@ -70,22 +79,21 @@ def test_states_equal_the_standard_hash():
     assert [bytes(d).decode() for d in found] == expected
 
 
-def test_manifest_equals_brute_force(spark, tmp_path):
+def test_manifest_equals_brute_force(spark):
     """Trees of different heights: one leaf, one run, 257 leaves; nulls in any column but the key."""
     sources = ["b"] * 257 + ["a", None, None, "", "é"] + ["c"] * 16 + ["d"] * 17 + [f"s{i}" for i in range(14)]
     texts = ["Some Text", None, "", "lower case", "ÉÀ Ünicode", "x" * 5000]
     rows = [(7 * i - 50, texts[i % 6], (None, "en")[i % 2], s, (None, i)[i % 3 > 0]) for i, s in enumerate(sources)]
     random.Random(1).shuffle(rows)
-    _check(spark, tmp_path, rows)
+    _check(spark, rows)
 
 
-def test_one_record_is_its_own_root(spark, tmp_path):
-    _check(spark, tmp_path, [(5, "A Text", "en", None, 6)])
+def test_one_record_is_its_own_root(spark):
+    _check(spark, [(5, "A Text", "en", None, 6)])
 
 
-def test_no_records(spark, tmp_path):
-    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    assert manifest.verify_documents(spark, str(tmp_path)).count() == 0
+def test_no_records(spark):
+    assert manifest.verify_changes(_records(spark, [])).count() == 0
 
 
 def test_a_stored_manifest_verifies_single_records(spark, tmp_path):
@@ -96,5 +104,5 @@ def test_a_stored_manifest_verifies_single_records(spark, tmp_path):
     leaf = again.leaves.where("key = 7")
     same = manifest.fold_changes(again, leaf.withColumn("new_leaf", leaf.leaf)).collect()
     assert [r.folded_root for r in same] == [built.root] * 2
-    other = manifest.fold_changes(again, leaf.withColumn("new_leaf", manifest.F.sha2("leaf", 256))).collect()
+    other = manifest.fold_changes(again, leaf.withColumn("new_leaf", F.sha2("leaf", 256))).collect()
     assert all(r.folded_root != built.root for r in other)
