@@ -9,16 +9,20 @@ the points inside it.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poilens.functions.geo import EARTH_RADIUS_KM, haversine_km
+from poilens.operators.joins import small_side
+from poilens.operators.pyramid import cell_pyramid, halve
 from poilens.session import materialize
 
-MAX_TESTED = 32  # distinct coordinates in a cell up to which they are tested one by one
-FINEST_LEVEL = 26  # cells of half a metre, which are no longer split
+MAX_TESTED = 256  # distinct coordinates in a cell up to which they are tested one by one
+SPLITS = 6  # levels of cells below the first, which is about as wide as the radius
+FINEST_LEVEL = 26  # cells of half a metre
 _ROUNDING = 1e-9  # relative; circles this close to a cell's edge count as cutting it
 
 
@@ -49,35 +53,39 @@ def sums_within_radius(points: DataFrame, places: DataFrame, radius_km: float, s
     Both tables have valid ``lat`` and ``lon``. Returns one row per distinct place
     with a point at great-circle distance <= ``radius_km``: ``lat, lon`` and the sums.
     """
-    points = materialize(points.groupBy("lat", "lon").agg(*[F.sum(c).alias(c) for c in sums]))
+    points = points.groupBy("lat", "lon").agg(*[F.sum(c).alias(c) for c in sums])
+    points = materialize(points.select("*", *_cell(FINEST_LEVEL, "lat", "lon")))
     radius_deg = math.degrees(radius_km / EARTH_RADIUS_KM)
-    level = min(max(int(math.log2(360.0 / max(radius_deg, 1e-6))), 1), FINEST_LEVEL)
+    level = first = min(max(int(math.log2(360.0 / max(radius_deg, 1e-6))), 1), FINEST_LEVEL)
+    last = min(first + SPLITS, FINEST_LEVEL)
+    pyramid = materialize(cell_pyramid(points, FINEST_LEVEL, range(first, last + 1), {"points": F.count(F.lit(1)), **{c: F.sum(c) for c in sums}}))
     places = places.select(F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon")).distinct()
     open_cells = _first_cells(places, radius_deg, level)
-    found = []
+    found, tested = [], []
     while True:
         width = 360.0 / (1 << level)
-        placed = points.select(*_cell(level, "lat", "lon"), "lat", "lon", *sums)
-        cells = placed.groupBy("row", "column").agg(F.count(F.lit(1)).alias("points"), *[F.sum(c).alias(c) for c in sums])
+        cells = pyramid.filter(F.col("level") == level)
         # No point of a cell is further from its centre than half the diagonal it would have on the equator.
         half = EARTH_RADIUS_KM * math.radians(width) / math.sqrt(2)
         to_centre = haversine_km("place_lat", "place_lon", (F.col("row") + 0.5) * width - 90.0, (F.col("column") + 0.5) * width - 180.0)
-        met = materialize(open_cells.join(cells, ["row", "column"]).withColumn("to_centre", to_centre)
+        met = materialize(open_cells.join(small_side(cells), ["row", "column"]).withColumn("to_centre", to_centre)
                           .filter(F.col("to_centre") <= F.lit(radius_km * (1 + _ROUNDING) + half)))
         inside = F.col("to_centre") + half <= F.lit(radius_km * (1 - _ROUNDING))
-        tested = F.lit(True) if level == FINEST_LEVEL else F.col("points") <= MAX_TESTED
-        near = (met.filter(~inside & tested).select("place_lat", "place_lon", "row", "column").join(placed, ["row", "column"])
-                .filter(haversine_km("place_lat", "place_lon", "lat", "lon") <= F.lit(radius_km)))
-        found += [part.select("place_lat", "place_lon", *sums) for part in (met.filter(inside), near)]
-        split = met.filter(~inside & ~tested)
-        if split.isEmpty():
+        is_tested = F.lit(True) if level == last else F.col("points") <= MAX_TESTED
+        found.append(met.filter(inside).select("place_lat", "place_lon", *sums))
+        tested.append(met.filter(~inside & is_tested).select("place_lat", "place_lon", "level", "row", "column"))
+        split = met.filter(~inside & ~is_tested)
+        if level == last or split.isEmpty():
             break
         quarters = F.array(*[F.struct((F.col("row") * 2 + i).alias("row"), (F.col("column") * 2 + j).alias("column"))
                              for i in (0, 1) for j in (0, 1)])
         open_cells = split.select("place_lat", "place_lon", F.inline(quarters))
         level += 1
-    everything = found[0]
-    for part in found[1:]:
-        everything = everything.unionByName(part)
+    up = F.lit(FINEST_LEVEL) - F.col("level")
+    placed = (points.withColumn("level", F.explode(F.array(*[F.lit(x) for x in range(first, level + 1)])))
+              .withColumn("row", halve("row", up)).withColumn("column", halve("column", up)))
+    found.append(functools.reduce(DataFrame.unionByName, tested).join(placed, ["level", "row", "column"])
+                 .filter(haversine_km("place_lat", "place_lon", "lat", "lon") <= F.lit(radius_km)).select("place_lat", "place_lon", *sums))
+    everything = functools.reduce(DataFrame.unionByName, found)
     return (everything.groupBy(F.col("place_lat").alias("lat"), F.col("place_lon").alias("lon"))
             .agg(*[F.sum(c).alias(c) for c in sums]))

@@ -5,12 +5,13 @@ expanded to the few cells its circle can touch; an equi-join on the cell
 followed by the exact distance test returns each qualifying pair once.
 
 k-nearest search: queries are joined to the 3 x 3 block of cells around
-their own cell. Any point closer than the block's cover radius lies inside
-the block, so a query with at least k candidates closer than that radius is
-solved exactly. Unsolved queries move to cells four times wider, round after
-round; once a cell spans the whole globe every reference point is a
-candidate, so the search always ends. Dense areas finish in the first,
-finest rounds, which bounds the candidates per query by local density.
+their own cell, at a level that suits the typical density. Any point closer
+than the block's cover radius lies inside the block, so a query with at least
+k candidates closer than that radius is solved exactly. Each of the others
+picks its own level from a pyramid of point counts: the finest one at which
+its cell holds k points. These bound how far the k-th can be, the counts of
+finer cells tighten the bound, and one more join fetches the points of the
+cells within it. The number of joins is the same for any data.
 
 Repeated coordinates are collapsed before the search: a query coordinate is
 solved once for all queries sitting on it, and of the reference points
@@ -27,18 +28,22 @@ from pyspark.sql import functions as F
 
 from poilens.functions.geo import EARTH_RADIUS_KM, haversine_km
 from poilens.operators.joins import small_side
+from poilens.operators.pyramid import cell_pyramid, halve
 from poilens.session import materialize
 
 EUCLIDEAN = "euclidean"      # planar distance on raw degrees
 GREAT_CIRCLE = "great_circle"  # km on the sphere
 
-# Cell widths are 360 / 2^j degrees (j = 19 is about 76 m); the first level
-# comes from the data, see start_level.
+# Cell widths are 360 / 2^j degrees (j = 19 is about 76 m); the level of the
+# first join comes from the data, see start_level.
+FINEST = 26
+_ROUNDING = 1e-9  # relative, on bounds
 
 
 def _distance(metric: str, lat1, lon1, lat2, lon2) -> Column:
     if metric == EUCLIDEAN:
-        dlat, dlon = F.col(lat2) - F.col(lat1), F.col(lon2) - F.col(lon1)
+        lat1, lon1, lat2, lon2 = (F.col(c) if isinstance(c, str) else c for c in (lat1, lon1, lat2, lon2))
+        dlat, dlon = lat2 - lat1, lon2 - lon1
         return F.sqrt(dlat * dlat + dlon * dlon)
     return haversine_km(lat1, lon1, lat2, lon2)
 
@@ -62,14 +67,13 @@ def _cells(width: float, lat: Column, lon: Column, metric: str) -> tuple[Column,
 
 
 def start_level(refs: DataFrame, need: int, lat: str = "lat", lon: str = "lon") -> int:
-    """Level of the first round from the references' typical density.
+    """Level of the first join from the references' typical density.
 
     The density is measured inside the interquartile box of latitude and
     longitude, so a few far-off points (such as coordinates at 0, 0) do not
-    make the cells coarse. Cells are then made about four times finer (two
-    levels) than the width that would hold ``need`` points at that density:
-    crowded areas are solved with few candidates, sparse ones take a few more
-    rounds. Collects one row of aggregates.
+    make the cells coarse. Cells are then made four times finer (two levels)
+    than the width that would hold ``need`` points at that density, so that
+    crowded areas have few candidates too. Collects one row of aggregates.
     """
     qs = F.array(F.lit(0.25), F.lit(0.75))
     row = refs.agg(F.count(F.lit(1)).alias("n"),
@@ -87,6 +91,87 @@ def start_level(refs: DataFrame, need: int, lat: str = "lat", lon: str = "lon")
     return int(min(max(level, 1), 24))
 
 
+def _blocks(queries: DataFrame, level: Column, metric: str) -> DataFrame:
+    """``queries`` with the 3 x 3 cells ``_cy, _cx`` around each at ``level``, every cell once."""
+    y, x = _cells(360.0 / (1 << FINEST), F.col("lat"), F.col("lon"), metric)
+    up, columns = F.lit(FINEST) - level, F.pow(F.lit(2.0), level).cast("bigint")
+    around = F.array(F.lit(-1), F.lit(0), F.lit(1))
+
+    def column(dx: Column) -> Column:
+        at = halve(x, up) + dx
+        return F.pmod(at, columns) if metric == GREAT_CIRCLE else at
+
+    # The set drops repeats where the globe has fewer than three columns.
+    return (queries.withColumn("_cx", F.explode(F.array_distinct(F.transform(around, column))))
+            .withColumn("_cy", F.explode(F.transform(around, lambda dy: halve(y, up) + dy))))
+
+
+def _touched(queries: DataFrame, metric: str) -> DataFrame:
+    """``queries`` with the cells ``_cy, _cx`` of ``_level`` that the circle of ``_reach`` degrees
+    around each may touch. Where a great circle holds a pole, these are all columns; such queries
+    take coarser cells, so that they stay few."""
+    lat, lon, reach = F.col("lat"), F.col("lon"), F.col("_reach")
+    if metric == GREAT_CIRCLE:
+        sine = F.sin(F.radians(F.least(reach, F.lit(90.0)))) / F.cos(F.radians(lat))
+        polar = (F.abs(lat) + reach >= 90.0) | (sine >= 1.0)
+        queries = queries.withColumn("_level", F.when(polar, F.least("_level", F.lit(6))).otherwise(F.col("_level")))
+        across = F.when(polar, F.lit(360.0)).otherwise(F.degrees(F.asin(F.least(sine, F.lit(1.0)))))
+    else:
+        across = reach
+    columns = F.pow(F.lit(2.0), F.col("_level")).cast("bigint")
+    width = F.lit(360.0) / columns
+    low, high = F.floor((lat - reach + 90.0) / width), F.floor((lat + reach + 90.0) / width)
+    left, right = F.floor((lon - across + 180.0) / width), F.floor((lon + across + 180.0) / width)
+    if metric == GREAT_CIRCLE:
+        xs = F.sequence(left, F.least(right, left + columns - 1))
+    else:
+        xs = F.sequence(F.greatest(left, F.lit(0)), F.least(right, columns))
+    cells = (queries.withColumn("_cy", F.explode(F.sequence(F.greatest(low, F.lit(0)), F.least(high, columns / 2).cast("bigint"))))
+             .withColumn("_cx", F.explode(xs)))
+    return cells.withColumn("_cx", F.pmod("_cx", columns)) if metric == GREAT_CIRCLE else cells
+
+
+def _within_bounds(queries: DataFrame, refs: DataFrame, need: int, level: int, metric: str, by: list[str]) -> DataFrame:
+    """Pairs of a query and a reference point among which are the ``need`` nearest of each query."""
+    finest = min(level + 1, FINEST)
+    counts = materialize(cell_pyramid(refs, FINEST, range(2, finest + 1), {"_n": F.count(F.lit(1))}, by=by, row="_fy", column="_fx")
+                         .withColumnsRenamed({"level": "_level", "row": "_cy", "column": "_cx"}))
+    cell = [*by, "_level", "_cy", "_cx"]
+    parts = int(refs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = queries.repartition(parts, "_qkey").withColumn("_level", F.explode(F.sequence(F.lit(2), F.lit(finest))))
+    y, x = _cells(360.0 / (1 << FINEST), F.col("lat"), F.col("lon"), metric)
+    up = F.lit(FINEST) - F.col("_level")
+    enough = (levels.select(*by, "_qkey", "_level", halve(y, up).alias("_cy"), halve(x, up).alias("_cx"))
+              .join(small_side(counts.filter(F.col("_n") >= need)), cell).groupBy("_qkey").agg(F.max("_level").alias("_enough")))
+    # The points of a cell lie within its diagonal of a query in it.
+    reach = F.coalesce(F.lit(math.sqrt(2) * 360.0 * (1 + _ROUNDING)) / F.pow(F.lit(2.0), F.col("_enough")), F.lit(720.0))
+    bounded = (queries.join(enough, "_qkey", "left").withColumn("_reach", reach)
+               .withColumn("_level", F.least(F.coalesce("_enough", F.lit(2)) + 2, F.lit(finest))))
+    width = F.lit(360.0) / F.pow(F.lit(2.0), F.col("_level"))
+    half = width / math.sqrt(2)
+    if metric == GREAT_CIRCLE:
+        half = F.radians(half) * EARTH_RADIUS_KM
+    centre = _distance(metric, "lat", "lon", (F.col("_cy") + 0.5) * width - 90.0, (F.col("_cx") + 0.5) * width - 180.0)
+    seen = _touched(bounded, metric).join(counts, cell).withColumn("_far", (centre + half) * (1 + _ROUNDING)).withColumn("_near", (centre - half) * (1 - _ROUNDING))
+    upto = Window.partitionBy("_qkey").orderBy("_far").rowsBetween(Window.unboundedPreceding, 0)
+    bound = F.min(F.when(F.col("_upto") >= need, F.col("_far"))).over(Window.partitionBy("_qkey"))
+    cells = materialize(seen.withColumn("_upto", F.sum("_n").over(upto)).withColumn("_bound", bound)
+                        .filter(F.col("_bound").isNull() | (F.col("_near") <= F.col("_bound")))
+                        .select(*by, "_qkey", "lat", "lon", "_level", "_cy", "_cx"))
+    used = sorted(row[0] for row in cells.select("_level").distinct().collect()) or [2]
+    up = F.lit(FINEST) - F.col("_level")
+    placed = (refs.withColumn("_level", F.explode(F.array(*[F.lit(x) for x in used])))
+              .withColumn("_cy", halve("_fy", up)).withColumn("_cx", halve("_fx", up)))
+    return placed.join(small_side(cells), cell).drop("_level")
+
+
+def _nearest(pairs: DataFrame, need: int, metric: str) -> DataFrame:
+    """The ``need`` nearest points of each query."""
+    pairs = pairs.drop("_cy", "_cx", "_fy", "_fx").withColumn("_d", _distance(metric, "lat", "lon", "_rlat", "_rlon"))
+    return (pairs.withColumn("_rank", F.row_number().over(Window.partitionBy("_qkey").orderBy("_d", "_rid")))
+            .filter(F.col("_rank") <= need))
+
+
 def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int, *,
                        query_id: str, ref_id: str, ref_cols: tuple[str, ...] = (),
                        metric: str = GREAT_CIRCLE, group_cols: tuple[str, ...] = (),
@@ -115,57 +200,23 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int, *,
     coords = queries.select(*g, "lat", "lon").distinct()
     coords = materialize(coords.withColumn("_qkey", F.monotonically_increasing_id()))
 
-    solved = []
-    pending = coords
-    parts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     level = first_level if first_level is not None else start_level(r, need, "_rlat", "_rlon")
-    while True:
-        width = 360.0 / (2 ** level)
-        final = width >= 360.0
-        qy, qx = _cells(width, F.col("lat"), F.col("lon"), metric)
-        offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                            for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-        # Fixed partition count: the expansion multiplies the rows, so the
-        # small pending set must not stay coalesced into a single task.
-        q = (pending.repartition(parts, "_qkey")
-                    .withColumn("_qy", qy).withColumn("_qx", qx)
-                    .withColumn("_o", F.explode(offsets))
-                    .withColumn("_cy", F.col("_qy") + F.col("_o.dy"))
-                    .withColumn("_cx", F.col("_qx") + F.col("_o.dx")))
-        if metric == GREAT_CIRCLE:
-            ncols = int(round(360.0 / width))
-            q = q.withColumn("_cx", F.pmod(F.col("_cx"), F.lit(ncols)))
-            if ncols < 3:
-                # With fewer than three columns the wrapped offsets repeat a cell.
-                q = q.dropDuplicates(["_qkey", "_cy", "_cx"])
-        ry, rx = _cells(width, F.col("_rlat"), F.col("_rlon"), metric)
-        rc = r.withColumn("_cy", ry).withColumn("_cx", rx)
-        cand = (q.select(*g, "_qkey", "lat", "lon", "_cy", "_cx")
-                 .join(rc, [*g, "_cy", "_cx"])
-                 .withColumn("_d", _distance(metric, "lat", "lon", "_rlat", "_rlon")))
-        w = Window.partitionBy("_qkey").orderBy("_d", "_rid")
-        top = (cand.withColumn("_rank", F.row_number().over(w))
-                   .filter(F.col("_rank") <= need))
-        if final:
-            solved.append(top)
-            break
-        cover = _cover_radius(metric, width, F.col("lat"))
-        # A query is solved when `need` candidates are strictly inside its
-        # cover radius; the flag rides along with the kept candidates.
-        per_query = Window.partitionBy("_qkey")
-        flagged = materialize(
-            top.withColumn("_solved", (F.count(F.lit(1)).over(per_query) >= need)
-                           & (F.max("_d").over(per_query) < cover)))
-        solved.append(flagged.filter("_solved").drop("_solved"))
-        done = flagged.filter("_solved").select("_qkey")
-        pending = materialize(pending.join(done, "_qkey", "left_anti"))
-        if pending.isEmpty():
-            break
-        level = max(level - 2, 0)
-
-    found = solved[0]
-    for part in solved[1:]:
-        found = found.unionByName(part)
+    ry, rx = _cells(360.0 / (1 << FINEST), F.col("_rlat"), F.col("_rlon"), metric)
+    r = r.withColumn("_fy", ry).withColumn("_fx", rx)
+    block = _blocks(coords, F.lit(level), metric)
+    up = F.lit(FINEST - level)
+    near = block.join(r.withColumn("_cy", halve("_fy", up)).withColumn("_cx", halve("_fx", up)), [*g, "_cy", "_cx"])
+    cover = _cover_radius(metric, 360.0 / (1 << level), F.col("lat"))
+    # A query is solved when `need` candidates are strictly inside its cover
+    # radius; the flag rides along with the kept candidates.
+    per_query = Window.partitionBy("_qkey")
+    top = _nearest(near, need, metric)
+    flagged = materialize(top.withColumn("_solved", (F.count(F.lit(1)).over(per_query) >= need) & (F.max("_d").over(per_query) < cover)))
+    found = flagged.filter("_solved").drop("_solved")
+    rest = materialize(coords.join(found.select("_qkey").distinct(), "_qkey", "left_anti"))
+    if not rest.isEmpty():
+        far = _nearest(_within_bounds(rest, r, need, level, metric, g), need, metric)
+        found = found.unionByName(far.select(found.columns))
 
     # Back to the original queries; drop the query itself when asked.
     keyed = queries.select(*g, query_id, "lat", "lon").join(coords, [*g, "lat", "lon"])

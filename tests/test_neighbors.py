@@ -104,3 +104,10 @@ def test_knn_groups_stay_apart(spark):
     q = spark.createDataFrame([(7, False, 0.0, 0.0)], "qid long, g boolean, lat double, lon double")
     got = nb.nearest_neighbours(q, df, 1, query_id="qid", ref_id="rid", group_cols=("g",)).collect()
     assert [r["rid"] for r in got] == [2]
+
+
+def test_knn_without_refs_in_a_group(spark):
+    q = spark.createDataFrame([(7, False, 0.0, 0.0)], "qid long, g boolean, lat double, lon double")
+    refs = q.withColumnRenamed("qid", "rid")
+    for some in (refs.filter("g"), refs.withColumn("g", ~refs.g)):
+        assert nb.nearest_neighbours(q, some, 1, query_id="qid", ref_id="rid", group_cols=("g",)).count() == 0
