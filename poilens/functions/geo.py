@@ -56,6 +56,12 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 
 
+def unit_vector(lat: Column, lon: Column) -> list[Column]:
+    """Point on the unit sphere; chord lengths between them order like distances."""
+    phi, lam = F.radians(lat), F.radians(lon)
+    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
+
+
 def valid_coordinates(lat="lat", lon="lon") -> Column:
     """Non-null, not NaN, latitude in [-90, 90] and longitude in [-180, 180]."""
     lat, lon = _col(lat), _col(lon)

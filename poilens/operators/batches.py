@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 def split_in_file_order(df: DataFrame, n: int) -> list[DataFrame]:
     """Cut the rows of a Parquet table into ``n`` consecutive batches.
 
+    ``df`` must come from files, as a table made in memory has no file order.
     A row's place is its file and its position in that file, which do not depend
     on how Spark splits the files, so each row is in exactly one batch even if
     the cluster grows or shrinks between two of them.

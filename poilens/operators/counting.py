@@ -15,12 +15,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poilens.functions.geo import EARTH_RADIUS_KM, haversine_km
+from poilens.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from poilens.operators.joins import small_side
 from poilens.operators.pyramid import cell_pyramid, halve
 from poilens.session import materialize
 
-MAX_TESTED = 256  # distinct coordinates in a cell up to which they are tested one by one
+MAX_TESTED = 64  # distinct coordinates in a cell up to which they are tested one by one
 SPLITS = 6  # levels of cells below the first, which is about as wide as the radius
 FINEST_LEVEL = 26  # cells of half a metre
 _ROUNDING = 1e-9  # relative; circles this close to a cell's edge count as cutting it
@@ -60,6 +60,8 @@ def sums_within_radius(points: DataFrame, places: DataFrame, radius_km: float, s
     last = min(first + SPLITS, FINEST_LEVEL)
     pyramid = materialize(cell_pyramid(points, FINEST_LEVEL, range(first, last + 1), {"points": F.count(F.lit(1)), **{c: F.sum(c) for c in sums}}))
     places = places.select(F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon")).distinct()
+    # A fixed number of partitions: each place meets many cells, so few bytes here are much work later.
+    places = places.repartition(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), "place_lat", "place_lon")
     open_cells = _first_cells(places, radius_deg, level)
     found, tested = [], []
     while True:
@@ -84,8 +86,16 @@ def sums_within_radius(points: DataFrame, places: DataFrame, radius_km: float, s
     up = F.lit(FINEST_LEVEL) - F.col("level")
     placed = (points.withColumn("level", F.explode(F.array(*[F.lit(x) for x in range(first, level + 1)])))
               .withColumn("row", halve("row", up)).withColumn("column", halve("column", up)))
-    found.append(functools.reduce(DataFrame.unionByName, tested).join(placed, ["level", "row", "column"])
-                 .filter(haversine_km("place_lat", "place_lon", "lat", "lon") <= F.lit(radius_km)).select("place_lat", "place_lon", *sums))
+    # The squared chord between unit vectors decides all pairs but those on the circle itself.
+    for name, value in zip("xyz", unit_vector(F.col("lat"), F.col("lon")), strict=True):
+        placed = placed.withColumn(name, value)
+    cut = functools.reduce(DataFrame.unionByName, tested).select("*", F.array(*unit_vector(F.col("place_lat"), F.col("place_lon"))).alias("at"))
+    apart = [F.col(c) - F.col("at")[i] for i, c in enumerate("xyz")]
+    chord = sum(d * d for d in apart)
+    limit = (2.0 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2.0)) ** 2
+    near = (chord <= F.lit(limit * (1 + _ROUNDING))) & (
+        (chord <= F.lit(limit * (1 - _ROUNDING))) | (haversine_km("place_lat", "place_lon", "lat", "lon") <= F.lit(radius_km)))
+    found.append(cut.join(small_side(placed), ["level", "row", "column"]).filter(near).select("place_lat", "place_lon", *sums))
     everything = functools.reduce(DataFrame.unionByName, found)
     return (everything.groupBy(F.col("place_lat").alias("lat"), F.col("place_lon").alias("lon"))
             .agg(*[F.sum(c).alias(c) for c in sums]))

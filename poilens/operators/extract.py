@@ -10,26 +10,36 @@ untrimmed, with ``pos`` its 0-based order in the page.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from poilens.functions.pages import PageParser
 from poilens.session import ship_package
 
 EXTRACT_SCHEMA = "page_id long, pos long, text string"
 
 
-class _ElementText(HTMLParser):
-    """Collects the text of every ``tag`` element whose class holds ``css_class``."""
+#: Elements whose end tag may be left out: a new one ends the last, unless one of these lies between.
+_SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "td": ("table",), "th": ("table",), "tr": ("table",), "p": ("table", "div", "li", "td")}
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+
+class _ElementText(PageParser):
+    """Collects the text of every ``tag`` element whose class holds ``css_class``.
+
+    An element that is never closed ends with the element around it."""
 
     def __init__(self, tag: str, css_class: str | None):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.tag, self.css_class = tag, css_class
-        self.depth = 0
-        self.open: list[tuple[int, int, list[str]]] = []  # (depth, slot, parts)
-        self.found: list[str | None] = []
+        self.open: list[tuple[str, int | None]] = []  # tag, and the slot of a wanted element
+        self.count: Counter[str] = Counter()  # open elements by tag
+        self.wanted: dict[int, list[str]] = {}  # parts of open wanted elements by slot
+        self.found: list[str] = []
 
     def _matches(self, attrs) -> bool:
         if self.css_class is None:
@@ -39,35 +49,52 @@ class _ElementText(HTMLParser):
                 return True
         return False
 
+    def _end(self, at: int) -> None:
+        tag, slot = self.open.pop(at)
+        self.count[tag] -= 1
+        if slot is not None:
+            self.found[slot] = "".join(self.wanted.pop(slot))
+
     def handle_starttag(self, tag, attrs):
-        if tag != self.tag:
+        if self.count[tag] and tag in _SIBLINGS:
+            at = len(self.open) - 1
+            while self.open[at][0] != tag and self.open[at][0] not in _SIBLINGS[tag]:
+                at -= 1
+            if self.open[at][0] == tag:
+                while len(self.open) > at:
+                    self._end(-1)
+        if tag in _VOID:
             return
-        self.depth += 1
-        if self._matches(attrs):
-            self.open.append((self.depth, len(self.found), []))
-            self.found.append(None)
+        slot = None
+        if tag == self.tag and self._matches(attrs):
+            slot = len(self.found)
+            self.found.append("")
+            self.wanted[slot] = []
+        self.open.append((tag, slot))
+        self.count[tag] += 1
 
     def handle_endtag(self, tag):
-        if tag != self.tag or self.depth == 0:
+        if not self.count[tag]:
+            return
+        if tag in _FORMATTING:  # ends alone, as in <b><span>x</b></span>
+            self._end(max(i for i, (name, _) in enumerate(self.open) if name == tag))
             return
-        while self.open and self.open[-1][0] >= self.depth:
-            _, slot, parts = self.open.pop()
-            self.found[slot] = "".join(parts)
-        self.depth -= 1
+        while self.open[-1][0] != tag:
+            self._end(-1)
+        self._end(-1)
 
     def handle_data(self, data):
-        for _, _, parts in self.open:
+        for parts in self.wanted.values():
             parts.append(data)
 
     def results(self) -> list[str]:
         self.close()
-        for _, slot, parts in self.open:
-            self.found[slot] = "".join(parts)
-        self.open = []
-        return [t for t in self.found if t is not None]
+        while self.open:
+            self._end(-1)
+        return self.found
 
 
-class _TableColumn(HTMLParser):
+class _TableColumn(PageParser):
     """Collects the text of the ``index``-th ``td`` of every table row.
 
     Cells close implicitly at the next cell or row, rows at the next row or the
@@ -75,7 +102,7 @@ class _TableColumn(HTMLParser):
     """
 
     def __init__(self, index: int):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.index = index
         self.table_depth = 0
         self.rows: list[dict] = []   # open rows, innermost last

@@ -26,7 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poilens.functions.geo import EARTH_RADIUS_KM, haversine_km
+from poilens.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from poilens.operators.joins import small_side
 from poilens.operators.pyramid import cell_pyramid, halve
 from poilens.session import materialize
@@ -230,12 +230,6 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int, *,
                          F.col("_d").alias("distance"), "rank"))
 
 
-def _unit_vector(lat: Column, lon: Column) -> list[Column]:
-    """Point on the unit sphere; chord lengths between them order like distances."""
-    phi, lam = F.radians(lat), F.radians(lon)
-    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
-
-
 def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
                   point_id: str, anchor_id: str, point_cols: tuple[str, ...] = (),
                   anchor_cols: tuple[str, ...] = (), with_distance: bool = True,
@@ -269,7 +263,7 @@ def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
     chord2 = (2.0 * math.sin(min(ang, math.pi) / 2.0)) ** 2
     inner, outer = chord2 * (1 - 1e-9), chord2 * (1 + 1e-9)
 
-    px, py, pz = _unit_vector(F.col("lat"), F.col("lon"))
+    px, py, pz = unit_vector(F.col("lat"), F.col("lon"))
     p = points.select(F.col(point_id).alias("_pid"), *point_cols,
                       F.col("lat").alias("_plat"), F.col("lon").alias("_plon"),
                       px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
@@ -277,7 +271,7 @@ def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
           .withColumn("_cx", F.pmod(F.floor((F.col("_plon") + 180.0) / width).cast("bigint"),
                                     F.lit(ncols))))
 
-    ax, ay, az = _unit_vector(F.col("lat"), F.col("lon"))
+    ax, ay, az = unit_vector(F.col("lat"), F.col("lon"))
     a = anchors.select(F.col(anchor_id).alias("_aid"), *anchor_cols,
                        F.col("lat").alias("_alat"), F.col("lon").alias("_alon"),
                        ax.alias("_ax"), ay.alias("_ay"), az.alias("_az"))

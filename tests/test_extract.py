@@ -37,3 +37,19 @@ def test_distributed_extraction(spark):
     assert toc == [(1, 0, "Major chains"), (1, 1, "A&W"), (1, 2, " Padded ")]
     tab = sorted((r["page_id"], r["pos"], r["text"]) for r in extract_table_column(pages).collect())
     assert tab == [(1, 0, "Café Uno"), (1, 1, "Implicit close")]
+
+
+def test_malformed_declarations_cost_nothing():
+    for odd in ("<![foo[x]]>", "<![if !IE]>", "<![ x>", "<!>", "<!-"):
+        assert element_texts(odd + PAGE)[:2] == ["Major chains", "A&W"]
+    for end in ("<![ x", "<![foo[", "<!", "</", "<span class=toctext"):
+        assert element_texts(PAGE + end) == element_texts(PAGE)
+        assert table_column_texts(PAGE + end) == table_column_texts(PAGE)
+
+
+def test_an_unclosed_element_ends_with_its_parent():
+    entries = "<li><span class=toctext>A{0}<li><span class=toctext>B{0}"
+    for end in ("</li>", ""):
+        assert element_texts(f"<div><ul>{entries.format(end)}</ul>tail</div>") == ["A", "B"]
+    assert element_texts("<b><span class=toctext>x</b>y</span>z") == ["xy"]
+    assert element_texts("<div>" * 10_000 + "<span class=toctext>deep") == ["deep"]

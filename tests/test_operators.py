@@ -102,12 +102,13 @@ def test_parse_points(spark):
     assert got == [(49.25, -123.1, True), (None, None, None), (None, None, False), (100.0, 0.5, None)]
 
 
-def test_merge_is_idempotent_and_order_free(spark):
+def test_merge_is_idempotent_and_order_free(spark, tmp_path):
     from poilens.operators.batches import split_in_file_order
     from poilens.operators.versions import merge_latest
     rows = [(n, v, 0.0, 0.0, "restaurant", f"n{n}v{v}", {}) for n in range(20) for v in (1, 3, 2)]
     rows += rows[:7]
-    df = amen(spark, rows).coalesce(1)
+    amen(spark, rows).write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
     parts = split_in_file_order(df, 3)
     assert sum(p.count() for p in parts) == len(rows)
 
