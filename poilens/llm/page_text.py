@@ -15,14 +15,15 @@ empty text.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from html.parser import HTMLParser
+from collections import Counter, defaultdict
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from poilens.functions.pages import PageParser
 from poilens.llm.labelled_pages import labelled_pages
 from poilens.llm.tables import map_texts
 from poilens.sources.tables import load_table
@@ -40,62 +41,96 @@ class Block(NamedTuple):
     main: bool
 
 
-class _Blocks(HTMLParser):
-    """Collects the leaf blocks of a page."""
+class _Open(NamedTuple):
+    """An open element; `block` is the innermost block-level tag up to it."""
+
+    tag: str
+    names: tuple[str, ...]
+    main: bool
+    block: str
+
+
+class _Blocks(PageParser):
+    """Collects the leaf blocks of a page.
+
+    What holds for the open elements together is counted as they open and close, so
+    deeply nested pages take no longer than flat ones."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...], bool]] = []
+        self.open: list[_Open] = []
+        self.tags: Counter[str] = Counter()
+        self.names: Counter[str] = Counter()
+        self.hidden = self.main = 0
         self.parts: list[str] = []
         self.linked = 0
 
+    def _count(self, element: _Open, by: int) -> None:
+        self.tags[element.tag] += by
+        self.hidden += by * (element.tag in HIDDEN)
+        self.main += by * element.main
+        for name in set(element.names):
+            self.names[name] += by
+            if not self.names[name]:
+                del self.names[name]
+
+    def _close(self, at: int = -1) -> None:
+        """End the open elements from a place on."""
+        for element in self.open[at:]:
+            self._count(element, -1)
+        del self.open[at:]
+
     def end_head(self) -> None:
         """What cannot stand in a head ends it, since its end tag may be left out."""
-        if self.open and self.open[-1][0] == "head":
-            self.open.pop()
+        if self.open and self.open[-1].tag == "head":
+            self._close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self.end_head()
         if tag not in INLINE:
             self.flush()
-            if tag != "p" or self.open and self.open[-1][0] == "p":
-                while self.open and (self.open[-1][0] == "p" or self.open[-1][0] in INLINE):
-                    self.open.pop()  # a block ends an open paragraph
+            if tag != "p" or self.open and self.open[-1].tag == "p":
+                while self.open and (self.open[-1].tag == "p" or self.open[-1].tag in INLINE):
+                    self._close()  # a block ends an open paragraph
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID:
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             words = tuple(f"class {w}" for w in re.findall("[a-z]+", named.lower()))
-            self.open.append((tag, (f"in {tag}", *words), any(k == LABEL for k, _ in attrs)))
+            block = tag if tag not in INLINE else self.open[-1].block if self.open else "page"
+            self.open.append(_Open(tag, (f"in {tag}", *words), any(k == LABEL for k, _ in attrs), block))
+            self._count(self.open[-1], 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
+        if not self.tags[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
+            if self.open[at].tag == tag:
+                self._close(at)
                 break
-            if tag in INLINE and self.open[at][0] not in INLINE:
+            if tag in INLINE and self.open[at].tag not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.end_head()
         self.parts.append(data)
-        if any(tag == "a" for tag, _, _ in self.open):
+        if self.tags["a"]:
             self.linked += len(data)
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text and not any(tag in HIDDEN for tag, _, _ in self.open):
-            features = {f for _, names, _ in self.open for f in names}
+        if text and not self.hidden:
+            features = set(self.names)
             features.add(f"length {min(len(text), 2000).bit_length() // 2}")
             features.add(f"linked {min(3, 4 * self.linked // len(text))}")
             features.add("sentence" if text[-1] in ".!?:\"')»”" else "no sentence")
-            features.add(f"directly in {next((t for t, _, _ in reversed(self.open) if t not in INLINE), 'page')}")
-            self.blocks.append(Block(text, tuple(sorted(features)), any(main for _, _, main in self.open)))
+            features.add(f"directly in {self.open[-1].block if self.open else 'page'}")
+            self.blocks.append(Block(text, tuple(sorted(features)), self.main > 0))
         self.parts, self.linked = [], 0
 
 
@@ -179,6 +214,12 @@ def add_main_text(pages: DataFrame, field: Field, html: str = "html", name: str
     return map_texts(pages, html, f"`{name}` string, n_chars bigint", extract, keep)
 
 
+@cache
+def trained_field() -> Field:
+    """The field that the built-in labelled pages give, fitted once in a process."""
+    return train(labelled_pages())
+
+
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every row of the `pages` table."""
-    return add_main_text(load_table(spark, data_dir, "pages"), train(labelled_pages()), keep=["page_id", "url"])
+    return add_main_text(load_table(spark, data_dir, "pages"), trained_field(), keep=["page_id", "url"])

@@ -287,6 +287,15 @@ def test_head_without_an_end_tag():
         assert page_text.leaf_blocks(page) == page_text.leaf_blocks(page.replace("</style>", "</style></head>"))
 
 
+def test_malformed_and_deeply_nested_pages():
+    def texts(page: str) -> list[str]:
+        return [b.text for b in page_text.leaf_blocks(page)]
+
+    assert texts("<p>a</p><![foo[x]]>b") == ["a", "b"]
+    assert texts("<p>a<![ x")[0].startswith("a")
+    assert texts("<div class=x>a" * 10_000) == ["a"] * 10_000
+
+
 def test_entities_equal_the_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     draw = random.Random(5)
