@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poilens.functions.geo import BBox, mercator_cell
+from poilens.operators.pyramid import cell_pyramid
 from poilens.session import materialize, ship_package
 
 DENSITY_SCHEMA = "is_franchise boolean, ix int, iy int, lat double, lon double, density double"
@@ -42,6 +43,17 @@ def heat_cells(points: DataFrame, zoom: int = 11, cell_px: int = 16,
                   .agg(F.count(F.lit(1)).alias("points")))
 
 
+def heat_levels(points: DataFrame, zooms: range, cell_px: int = 16) -> DataFrame:
+    """Chains and independents per web-map cell at every zoom level.
+
+    The points are read once, for the finest level; coarser cells are sums of finer ones."""
+    finest = max(zooms)
+    cx, cy = mercator_cell("lat", "lon", finest, cell_px)
+    sums = {"chains": F.count_if("is_franchise"), "independents": F.count_if(~F.col("is_franchise"))}
+    cells = cell_pyramid(points.select("is_franchise", cx.alias("cx"), cy.alias("cy")), finest, zooms, sums, row="cy", column="cx")
+    return cells.select(F.col("level").alias("zoom"), F.col("column").alias("cx"), F.col("row").alias("cy"), "chains", "independents")
+
+
 def share_by_cell(cells: DataFrame, by: str = "is_franchise") -> DataFrame:
     """Chains, independents and the chain share of every cell."""
     return (cells.groupBy("cx", "cy")

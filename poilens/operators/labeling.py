@@ -130,11 +130,17 @@ def override_effect(venues: DataFrame, names: DataFrame, overrides: DataFrame) -
         "name", "is_franchise", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("locations", "changed")])
 
 
-def _compared(name: str) -> Column:
+def compared_name(name: str) -> Column:
     """The folded name with single spaces between words and none around it."""
     return F.trim(F.regexp_replace(fold_name(name), r"[ \t\r\n]+", " "))
 
 
+def listed_chains(names: DataFrame) -> DataFrame:
+    """Distinct ``chain_name``, compared forms without a closing qualifier in parentheses; headings are no chains."""
+    return (names.select(F.regexp_replace(compared_name("name"), r" ?\([^()]*\)$", "").alias("chain_name"))
+            .filter((F.col("chain_name") != "") & ~F.col("chain_name").isin(*LIST_HEADINGS)).distinct())
+
+
 def branches_of_listed_chains(venues: DataFrame, names: DataFrame) -> DataFrame:
     """Venues whose name begins with the words of a listed chain, and the longest such chain.
 
@@ -142,12 +148,43 @@ def branches_of_listed_chains(venues: DataFrame, names: DataFrame) -> DataFrame:
     parentheses. Each name is looked up by its beginnings, as many words long as
     the longest list name at most, so no name meets the whole list.
     """
-    chains = (names.select(F.regexp_replace(_compared("name"), r" ?\([^()]*\)$", "").alias("chain_name"))
-              .filter((F.col("chain_name") != "") & ~F.col("chain_name").isin(*LIST_HEADINGS)).distinct())
+    chains = listed_chains(names)
     longest = chains.agg(F.max(F.size(F.split("chain_name", " ")))).first()[0] or 0
-    words = F.split(_compared("name"), " ")
+    words = F.split(compared_name("name"), " ")
     begins = F.transform(F.sequence(F.lit(1), F.least(F.size("words"), F.lit(max(longest, 1)))),
                          lambda n: F.array_join(F.slice("words", 1, n), " "))
     return (venues.withColumn("words", words).select("node_id", "name", F.explode(begins).alias("chain_name"))
             .join(small_side(chains), "chain_name")
             .groupBy("node_id").agg(F.first("name").alias("name"), F.max_by("chain_name", F.length("chain_name")).alias("chain_name")))
+
+
+SHORT_NAME = 8  # characters; shorter chain names allow one edit, others two
+
+
+def _without_characters(name: str) -> Column:
+    """The name, and what is left of it without any one or two of its characters."""
+    def shorter(text: Column) -> Column:
+        at = F.sequence(F.lit(1), F.greatest(F.char_length(text), F.lit(1)))
+        return F.transform(at, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.char_length(text))))
+
+    one = F.array_distinct(shorter(F.col(name)))
+    return F.array_distinct(F.concat(F.array(name), one, F.flatten(F.transform(one, shorter))))
+
+
+def misspelled_chains(venues: DataFrame, names: DataFrame) -> DataFrame:
+    """Pairs of a venue name and a listed chain's name that differ by typing errors.
+
+    ``venues`` has ``name``. Two names at most two edits apart are equal after
+    dropping two characters from each at most, so they are joined on what is left
+    and then compared; no name meets the whole list. Names too long for any chain are
+    left out first.
+    """
+    chains = listed_chains(names)
+    longest = chains.agg(F.max(F.char_length("chain_name"))).first()[0] or 0
+    found = venues.groupBy(compared_name("name").alias("name")).agg(F.count(F.lit(1)).alias("locations"))
+    found = found.filter((F.col("name") != "") & (F.char_length("name") <= longest + 2)).join(small_side(chains), F.col("name") == F.col("chain_name"), "left_anti")
+    pairs = (found.withColumn("left", F.explode(_without_characters("name")))
+             .join(small_side(chains.withColumn("left", F.explode(_without_characters("chain_name")))), "left"))
+    edits = F.levenshtein("name", "chain_name")
+    return (pairs.select("name", "chain_name", edits.alias("edits"), "locations").distinct()
+            .filter(F.col("edits") <= F.when(F.char_length("chain_name") < SHORT_NAME, 1).otherwise(2)))

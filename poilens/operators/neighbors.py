@@ -233,7 +233,7 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int, *,
 def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
                   point_id: str, anchor_id: str, point_cols: tuple[str, ...] = (),
                   anchor_cols: tuple[str, ...] = (), with_distance: bool = True,
-                  cells_per_radius: int = 2) -> DataFrame:
+                  cells_per_radius: int = 2, by: tuple[str, ...] = (), when: Column | None = None) -> DataFrame:
     """Every (anchor, point) pair with great-circle distance <= ``radius_km``.
 
     ``points`` has ``point_id, lat, lon``; ``anchors`` has
@@ -251,6 +251,8 @@ def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
     computed once per row; only pairs within 1e-9 of the radius by that test
     are decided by the great-circle formula itself, so inclusion follows the
     formula exactly while most pairs need no trigonometry.
+    Pairs are equal in the columns ``by`` of both tables and meet the condition
+    ``when`` on ``anchor_cols`` and ``point_cols``, which is tested before distances.
     Returns ``anchor_id, point_id, anchor_cols, point_cols`` and, with
     ``with_distance``, ``distance_km``.
     """
@@ -264,7 +266,7 @@ def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
     inner, outer = chord2 * (1 - 1e-9), chord2 * (1 + 1e-9)
 
     px, py, pz = unit_vector(F.col("lat"), F.col("lon"))
-    p = points.select(F.col(point_id).alias("_pid"), *point_cols,
+    p = points.select(F.col(point_id).alias("_pid"), *by, *point_cols,
                       F.col("lat").alias("_plat"), F.col("lon").alias("_plon"),
                       px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
     p = (p.withColumn("_cy", F.floor((F.col("_plat") + 90.0) / width).cast("bigint"))
@@ -272,7 +274,7 @@ def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
                                     F.lit(ncols))))
 
     ax, ay, az = unit_vector(F.col("lat"), F.col("lon"))
-    a = anchors.select(F.col(anchor_id).alias("_aid"), *anchor_cols,
+    a = anchors.select(F.col(anchor_id).alias("_aid"), *by, *anchor_cols,
                        F.col("lat").alias("_alat"), F.col("lon").alias("_alon"),
                        ax.alias("_ax"), ay.alias("_ay"), az.alias("_az"))
     lat = F.col("_alat")
@@ -287,11 +289,12 @@ def within_radius(points: DataFrame, anchors: DataFrame, radius_km: float, *,
           .withColumn("_cxr", F.explode(F.sequence(lon_lo.cast("bigint"), lon_hi.cast("bigint"))))
           .withColumn("_cx", F.pmod(F.col("_cxr"), F.lit(ncols)))
           .drop("_cxr")
-          .dropDuplicates(["_aid", "_cy", "_cx"]))
+          .dropDuplicates([*by, "_aid", "_cy", "_cx"]))
     dx, dy, dz = (F.col("_px") - F.col("_ax"), F.col("_py") - F.col("_ay"), F.col("_pz") - F.col("_az"))
     c2 = dx * dx + dy * dy + dz * dz
     exact = haversine_km("_alat", "_alon", "_plat", "_plon")
-    pairs = (p.join(small_side(a), ["_cy", "_cx"])
+    met = p.join(small_side(a), [*by, "_cy", "_cx"])
+    pairs = ((met if when is None else met.filter(when))
               .withColumn("_c2", c2)
               .filter(F.col("_c2") <= F.lit(outer))
               .filter((F.col("_c2") <= F.lit(inner)) | (exact <= F.lit(radius_km))))

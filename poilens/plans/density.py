@@ -24,6 +24,11 @@ def heat_grid(spark: SparkSession, data_dir: str, zoom: int = 11, cell_px: int =
     return dens.heat_cells(_valid_points(spark, data_dir), zoom, cell_px)
 
 
+def heat_map_levels(spark: SparkSession, data_dir: str, zooms: range = range(19), cell_px: int = 16) -> DataFrame:
+    """Chain and independent restaurants per map cell at every zoom level."""
+    return dens.heat_levels(_valid_points(spark, data_dir), zooms, cell_px)
+
+
 def chain_share_by_cell(spark: SparkSession, data_dir: str, zoom: int = 11,
                         cell_px: int = 16) -> DataFrame:
     """Share of chains among the restaurants of every map cell."""

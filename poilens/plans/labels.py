@@ -83,3 +83,9 @@ def missed_chain_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants labelled independent whose names point to a listed chain."""
     unlabelled = _combined(spark, data_dir).filter((F.col("source") == "none") & F.col("name").isNotNull())
     return labeling.branches_of_listed_chains(unlabelled, load_table(spark, data_dir, "chain_names"))
+
+
+def misspelled_chain_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of restaurants labelled independent that look like a listed chain's with typing errors."""
+    unlabelled = _combined(spark, data_dir).filter((F.col("source") == "none") & F.col("name").isNotNull())
+    return labeling.misspelled_chains(unlabelled, load_table(spark, data_dir, "chain_names"))

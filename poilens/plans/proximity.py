@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poilens.functions.geo import valid_coordinates
+from poilens.functions.geo import mercator_x, mercator_y, valid_coordinates
 from poilens.operators import neighbors as nb
 from poilens.operators import proximity as px
 from poilens.operators.counting import sums_within_radius
-from poilens.operators.history import with_chain_share
+from poilens.operators.groups import dense_clusters, greedy_groups, same_places
+from poilens.operators.history import node_changes, restaurant_periods, with_chain_share
+from poilens.operators.labeling import compared_name
+from poilens.operators.neighbors import within_radius
 from poilens.operators.ordering import ordered_index
 from poilens.operators.prepare import current_rows
 from poilens.plans.common import amenities, restaurants
@@ -155,6 +158,74 @@ def listing_chain_exposure(spark: SparkSession, data_dir: str, radius_km: float
     return with_chain_share(counts).select("listing_id", "chains", "independents", "chain_share")
 
 
+def listing_surroundings_when_scraped(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
+    """Chains and independents that stood around every listing at the time it was scraped.
+
+    A listing meets only the restaurants of its own map cells, and of these only the
+    periods in which they held; pairs are counted where they are found."""
+    periods = restaurant_periods(node_changes(amenities(spark, data_dir), load_table(spark, data_dir, "amenity_deletions")))
+    homes = materialize(_listings(spark, data_dir).dropDuplicates(["listing_id"]).filter(valid_coordinates("latitude", "longitude"))
+                        .select("listing_id", "scraped_at", "score", "price", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
+    held = (F.col("valid_from") <= F.col("scraped_at")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("scraped_at")))
+    pairs = within_radius(periods.filter(valid_coordinates()), homes, radius_km, point_id="node_id", anchor_id="listing_id",
+                          point_cols=("is_franchise", "valid_from", "valid_to"), anchor_cols=("scraped_at",), with_distance=False, when=held)
+    counts = pairs.groupBy("listing_id").agg(F.count_if("is_franchise").alias("chains"), F.count_if(~F.col("is_franchise")).alias("independents"))
+    return homes.join(counts, "listing_id", "left").select(
+        "listing_id", "scraped_at", "score", "price", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("chains", "independents")])
+
+
+def _map_markers(spark, data_dir, zoom: int) -> DataFrame:
+    """The rows of the marker table in the order in which the map adds them, with pixel places."""
+    homes = rank_listings(spark, data_dir).select(F.lit(0).alias("layer"), F.col("rank").cast("bigint").alias("turn"), F.lit("listing").alias("kind"),
+                                                  F.col("listing_id").alias("id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    near = annotate_amenities(spark, data_dir).select(F.lit(1).alias("layer"), F.col("node_id").alias("turn"), F.lit("amenity").alias("kind"),
+                                                      F.col("node_id").alias("id"), "lat", "lon")
+    ordered = ordered_index(homes.unionByName(near), [], ["layer", "turn"], "place")
+    return ordered.select("place", "kind", "id", "lat", "lon", mercator_x("lon", zoom).alias("x"), mercator_y("lat", zoom).alias("y"))
+
+
+def greedy_marker_clusters(spark: SparkSession, data_dir: str, zoom: int = 15, radius_px: float = 80.0) -> DataFrame:
+    """Marker clusters as the interactive map forms them, marker by marker."""
+    markers = materialize(_map_markers(spark, data_dir, zoom))
+    groups = greedy_groups(markers, radius_px).join(markers.select("place", "lat", "lon"), "place")
+    sizes = groups.groupBy(F.col("first").alias("place")).agg(F.count(F.lit(1)).alias("size"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+    return sizes.join(markers.select("place", "kind", "id"), "place").select("kind", "id", "size", "lat", "lon")
+
+
+def _placed_restaurants(spark, data_dir) -> DataFrame:
+    return _valid_restaurants(spark, data_dir).filter("not (lat = 0 and lon = 0)")
+
+
+def restaurant_clusters(spark: SparkSession, data_dir: str, radius_km: float = 0.1, min_points: int = 10, output: str | None = None) -> DataFrame:
+    """Dense areas of restaurants, with their size, chains and centre.
+
+    Every clustered restaurant is written with its cluster to ``output`` (Parquet, a
+    new folder), by default in the shared scratch folder."""
+    rest = materialize(_placed_restaurants(spark, data_dir).select("node_id", "is_franchise", "lat", "lon"))
+    members = dense_clusters(rest, radius_km, min_points)
+    output = output or scratch_path(spark, "restaurant-clusters")
+    members.write.parquet(output)
+    found = spark.read.schema(members.schema).parquet(output).join(rest, "node_id").groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("restaurants"), F.count_if("is_franchise").alias("chains"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+    return found.select("cluster_id", "restaurants", "chains", (F.col("chains") / F.col("restaurants")).alias("chain_share"), "lat", "lon")
+
+
+def duplicate_restaurants(spark: SparkSession, data_dir: str, radius_km: float = 0.03, output: str | None = None) -> DataFrame:
+    """Restaurants that were mapped more than once, with the one that is kept.
+
+    The cleaned restaurants, one row per place, are written to ``output`` (Parquet, a
+    new folder), by default in the shared scratch folder. Those without a name or
+    usable coordinates are no copies and are kept."""
+    rest = materialize(restaurants(spark, data_dir, "lat", "lon"))
+    named = rest.filter(valid_coordinates() & ~((F.col("lat") == 0) & (F.col("lon") == 0))).select("node_id", compared_name("name").alias("name"), "lat", "lon")
+    places = same_places(named.filter("name != ''"), radius_km)
+    copies = places.join(places.groupBy("kept_node_id").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"), "kept_node_id")
+    copies = materialize(copies.select("node_id", "kept_node_id", "copies"))
+    output = output or scratch_path(spark, "unique-restaurants")
+    rest.join(copies.filter("node_id != kept_node_id"), "node_id", "left_anti").write.parquet(output)
+    return copies
+
+
 def lodging_area_comparison(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
     """Per neighbourhood: its listings, their mean score and median price, and the restaurants around them.
 
