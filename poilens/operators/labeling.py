@@ -54,8 +54,8 @@ def label_by_list(df: DataFrame, names: DataFrame, normalize: bool = False) -> D
 
 
 def latest_overrides(overrides: DataFrame) -> DataFrame:
-    """Per name, the correction with the latest ``changed_at``."""
-    w = Window.partitionBy("name").orderBy(F.col("changed_at").desc(), F.col("is_franchise").asc())
+    """Per name, the correction with the latest ``changed_at``; of several at once, true."""
+    w = Window.partitionBy("name").orderBy(F.col("changed_at").desc(), F.col("is_franchise").desc())
     return (overrides.filter(F.col("name").isNotNull())
                      .withColumn("_r", F.row_number().over(w))
                      .filter("_r = 1")

@@ -10,7 +10,7 @@ WITH current_rows AS (
   WHERE amenity IN ('restaurant', 'fast_food')
 ), overrides AS (
   SELECT name, is_franchise FROM name_overrides
-  QUALIFY row_number() OVER (PARTITION BY name ORDER BY changed_at DESC, is_franchise) = 1
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY changed_at DESC, is_franchise DESC) = 1
 ), marked AS (
   SELECT r.name, r.is_franchise AS tagged,
          r.name IN (SELECT name FROM chain_names WHERE name IS NOT NULL) AS listed,
