@@ -16,6 +16,7 @@ be common. A window is looked up by its own words and, if enough of its words ar
 no placeholders, as a template. What is found is then compared word by word.
 
 Nulls and texts without words contain nothing. Equal texts have the same result.
+Items of one or two words are not looked for. Without items or texts nothing is found.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from poilens.sources.tables import load_table
 
 WINDOW = 8
 RUN = 13
+LEAST_ITEM = 3  # words of an item that is looked for; see `short_items`
 LEAST_LITERAL = 4  # words of a template's window that are no placeholders
 
 LEAST_LOWER = 0.2  # of the occurrences of an ordinary word that are in lower case
@@ -37,46 +39,62 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "g", "kg", "g
          "seconds", "minutes", "hours", "days", "weeks", "months", "years", "degrees", "percent", "dollars", "euros", "cents")
 
 
-def _words(text: Column) -> Column:
-    """Lower-case words without punctuation; a word of punctuation alone is none."""
-    plain = F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME}\x20\x09-\x0D]+", "")
-    return F.regexp_replace(F.trim(F.regexp_replace(plain, r"[\x20\x09-\x0D]+", " ")), "^ +| +$", "")
+OPENER = "¶"  # marks a capitalised word that may only open a sentence
 
 
-def raw_words(text: str | Column) -> Column:
-    """The words that a template's words stand for."""
-    return F.split(_words(F.translate(F.coalesce(text, F.lit("")), NAME, "s")), " ")
+def _marked_words(text: str | Column) -> Column:
+    """Lower-case words without punctuation; a word of punctuation alone is none. A
+    capitalised word begins with `NAME` inside a sentence, elsewhere with `OPENER`."""
+    plain = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    for mark in (NAME, OPENER):
+        plain = F.replace(plain, F.lit(mark), F.lit("s"))
+    marked = F.regexp_replace(plain, r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})", OPENER)
+    marked = F.regexp_replace(marked, rf"(?<=[\p{{Ll}}\p{{N}},;:] ){OPENER}", NAME)
+    marked = F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{NAME}{OPENER}\x20\x09-\x0D]+", "")
+    return F.array_remove(F.split(F.lower(marked), r"[\x20\x09-\x0D]+"), "")
 
 
-def template_words(text: str | Column, openers: bool = False) -> Column:
-    """The words of a text as a template. A name is a capitalised word inside a
-    sentence, with `openers` also one that opens a sentence."""
-    before = r"(?<![\p{L}\p{N}])" if openers else r"(?<=[\p{Ll}\p{N},;:] )"
-    named = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), NAME, "s"), before + r"\p{Lu}\p{Ll}[\p{L}\p{N}]*", NAME)
-    numbered = F.regexp_replace(_words(named), r"(?<![^ ])[0-9]+(?![^ ])", NUMBER)
-    return F.split(F.regexp_replace(numbered, f"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?![^ ])", UNIT), " ")
+def _is_number(word: Column) -> Column:
+    return word.try_cast("bigint").isNotNull() | (F.char_length(word) > 18) & word.rlike("^[0-9]+$")
 
 
-def _forms(text: str) -> list[Column]:
-    """The words themselves, as a template, and as one whose sentences open with names."""
-    return [raw_words(text).alias("raw"), template_words(text).alias("words"), template_words(text, openers=True).alias("named")]
+def with_forms(texts: DataFrame, text: str) -> DataFrame:
+    """Add the words of a text: as they are (`raw`), as a template (`words`), where a name
+    is a capitalised word inside a sentence, and as one where it may also open a
+    sentence (`named`)."""
+    keep = texts.columns
+    marked = texts.withColumn("marked", _marked_words(text))
+    raw = marked.withColumn("raw", F.transform("marked", lambda w: F.replace(F.replace(w, F.lit(NAME), F.lit("")), F.lit(OPENER), F.lit(""))))
 
+    def slot(word: Column, i: Column) -> Column:
+        is_unit = word.isin(*UNITS) & (i > 0) & F.coalesce(_is_number(F.get("raw", i - 1)), F.lit(False))
+        return F.when(F.get("marked", i).startswith(NAME), NAME).when(_is_number(word), NUMBER).when(is_unit, UNIT).otherwise(word)
 
-def _window(words: Column, at: Column, length: int) -> Column:
+    words = raw.withColumn("words", F.transform("raw", slot))
+    named = F.transform("words", lambda w, i: F.when(F.get("marked", i).startswith(OPENER), NAME).otherwise(w))
+    return words.select(*keep, "raw", "words", named.alias("named"))
+
+
+def _hashed(forms: DataFrame) -> DataFrame:
+    """Add a hash of each word in each form, from which windows are put together."""
+    return forms.withColumns({f"{c}_hashes": F.transform(c, lambda w: F.xxhash64(w)) for c in ("raw", "words", "named")})
+
+
+def _window(form: str, at: Column, length: int) -> Column:
     """Hash of the `length` words from `at` on."""
-    return F.xxhash64(F.lit(length), *[F.get(words, at + i) for i in range(length)])
+    return F.xxhash64(F.lit(length), *[F.get(f"{form}_hashes", at + i) for i in range(length)])
 
 
 def _item_windows(items: DataFrame, lengths: list[int]) -> DataFrame:
     """Hash and place of every window of the items: `item`, `n`, `window`, `item_at`, `verbatim`."""
-    placed = items.withColumn("n", F.size("words")).select("*", F.posexplode("raw").alias("item_at", "word"))
+    placed = _hashed(items).withColumn("n", F.size("words")).select("*", F.posexplode("raw").alias("item_at", "word"))
     length = F.least("n", F.lit(WINDOW))
 
     def literal(words: str) -> Column:
         return F.size(F.filter(F.slice(words, F.col("item_at") + 1, length), lambda w: ~w.isin(NAME, NUMBER, UNIT)))
 
     def window(words: str) -> Column:
-        return F.coalesce(*[F.when(length == k, _window(F.col(words), F.col("item_at"), k)) for k in lengths])
+        return F.coalesce(*[F.when(length == k, _window(words, F.col("item_at"), k)) for k in lengths])
 
     ways = F.array(F.struct(window("raw").alias("window"), F.lit(True).alias("verbatim")),
                    *[F.struct(F.when(literal(c) >= LEAST_LITERAL, window(c)).alias("window"), F.lit(False).alias("verbatim")) for c in ("words", "named")])
@@ -131,16 +149,18 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """Texts that hold benchmark items: `text_a`, `text_b` (the key of the text),
     `n_items`, `longest_run` in words, and whether a value was `changed`."""
     items = benchmark.select(F.col(item_text).alias("item_text")).where("item_text is not null").distinct()
-    items = items.select(F.xxhash64("item_text").alias("item"), F.col("item_text").alias("text"), *_forms("item_text"))
-    items = stored(items.where(F.col("raw")[0] != ""), "benchmark-items")
+    items = with_forms(items.select(F.xxhash64("item_text").alias("item"), F.col("item_text").alias("text")), "text")
+    items = stored(items.where(F.size("raw") >= LEAST_ITEM), "benchmark-items")
     lengths = [r[0] for r in items.select(F.least(F.size("raw"), F.lit(WINDOW))).distinct().collect()] or [WINDOW]
     spots = small_table(stored(_item_windows(items, lengths), "benchmark-windows"), 48)
 
     texts = docs.select(F.col(f"`{text}`").alias("text"))
-    placed = (texts.select(*_text_key("text"), *_forms("text"))
-              .select("*", F.posexplode("raw").alias("at", "word")))
-    windows = placed.select("text_a", "text_b", "at", F.explode(F.array(
-        *[_window(F.col(words), F.col("at"), k) for k in lengths for words in ("raw", "words", "named")])).alias("window"))
+    placed = _hashed(with_forms(texts.select(*_text_key("text"), "text"), "text").drop("text"))
+    placed = placed.select("text_a", "text_b", *[f"{c}_hashes" for c in ("raw", "words", "named")], F.posexplode("raw_hashes").alias("at", "word"))
+    hashes = placed.select("text_a", "text_b", "at", *[_window(c, F.col("at"), k).alias(f"{c}{k}") for k in lengths for c in ("raw", "words", "named")])
+    # Most windows hold no placeholder, so their forms are equal and are looked up once.
+    forms = [F.when(F.col(f"raw{k}") == F.col(f"named{k}"), F.array(f"raw{k}")).otherwise(F.array(f"raw{k}", f"words{k}", f"named{k}")) for k in lengths]
+    windows = hashes.select("text_a", "text_b", "at", F.explode(F.concat(*forms) if len(forms) > 1 else forms[0]).alias("window"))
     # A short item that stands there word for word needs no second place.
     shift = F.col("at") - F.col("item_at")
     place = F.when(~(F.col("verbatim") & (F.col("n") <= WINDOW)), shift)
@@ -152,7 +172,7 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     held = texts.select("text", *_text_key("text")).join(wanted, ["text_a", "text_b"]).dropDuplicates(["text_a", "text_b"])
     held = stored(held, "benchmark-held")
     judged = _with_ordinary(items, held)
-    held = held.select("text_a", "text_b", raw_words("text").alias("raw"), template_words("text", openers=True).alias("named"))
+    held = with_forms(held, "text").select("text_a", "text_b", "raw", "named")
     name = F.transform("raw", lambda w, i: F.when(F.array_contains("ordinary", w), F.get("words", i)).otherwise(F.get("named", i)))
     judged = stored(judged.select("item", F.struct(name.alias("named"), "raw").alias("of")), "benchmark-templates")
     start = F.greatest("shift", F.lit(0)) + 1
@@ -166,6 +186,12 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             .groupBy("text_a", "text_b").agg(F.count_distinct("item").alias("n_items"), F.max("m.run").alias("longest_run"), F.max("m.changed").alias("changed")))
 
 
+def short_items(benchmark: DataFrame, item_text: str = "text") -> DataFrame:
+    """Items of fewer than `LEAST_ITEM` words, such as "Yes". They stand in countless
+    texts by chance and are not looked for."""
+    return benchmark.where(F.size(_marked_words(F.col(f"`{item_text}`"))) < LEAST_ITEM)
+
+
 def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `documents` that hold an item of `benchmark`; clean ones are not listed."""
     docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))

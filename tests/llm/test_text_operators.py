@@ -227,6 +227,36 @@ def test_short_items_and_rows_of_numbers_leak_at_any_place(spark):
     assert _leaks(spark, items, texts + clean) == set(range(len(texts)))
 
 
+def test_single_words_are_no_leaks(spark):
+    """The items and texts are made up."""
+    items = ["Yes", "Forty two", "green owls read", "", "--"]
+    assert _leaks(spark, items, ["and she said yes to forty two", "green owls read"]) == {1}
+    short = decontamination.short_items(spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    assert {r.item_id for r in short.collect()} == {0, 1, 3, 4}
+
+
+def test_verbatim_runs_equal_brute_force(spark):
+    """Runs of any length up to the whole item, at any place; the words are made up."""
+    draw = random.Random(8)
+    words = [f"{a}{b}o" for a in "bdfgklmnprst" for b in "aeiou"]
+    items = [" ".join(draw.sample(words, 30)) for _ in range(6)]
+    texts = []
+    for _ in range(120):
+        item, n = draw.choice(items).split(), draw.randint(8, 20)
+        at = draw.randint(0, 30 - n)
+        texts.append(" ".join(draw.choices(words, k=draw.randint(0, 9)) + item[at : at + n] + draw.choices(words, k=5)))
+
+    def longest(text: list[str], item: list[str]) -> int:
+        best, row = 0, [0] * (len(item) + 1)
+        for w in text:
+            row = [0] + [row[j] + 1 if w == v else 0 for j, v in enumerate(item)]
+            best = max(best, *row)
+        return best
+
+    want = {i for i, t in enumerate(texts) if any(longest(t.split(), x.split()) >= decontamination.RUN for x in items)}
+    assert _leaks(spark, items, texts) == want and 0 < len(want) < len(texts)
+
+
 def test_names_that_open_a_sentence_leak(spark):
     """The question is made up."""
     item = "Tom has 3 apples. Tom buys 4 more apples. How many apples does Tom have now?"
