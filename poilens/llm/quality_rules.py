@@ -28,17 +28,17 @@ MARKS = b"!?"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-#: Measure: what a text may exceed its group's median by in any case. The slack
-#: keeps groups without any spread from rejecting ordinary texts.
+#: Measure: the least distance above its group's median at which a text is rejected.
+#: It decides only in groups where at least three quarters of the texts are alike.
 MEASURES = {
     "symbols": 0.06,
-    "dup_lines": 0.45,
+    "dup_lines": 0.35,
     "repeats": 0.30,
-    "capitals": 0.20,
-    "marks": 0.30,
+    "capitals": 0.03,
+    "marks": 0.10,
 }
-#: Distances from the 10% quantile to the median that a text may lie above the median.
-SPREADS = 4.0
+#: Distances from the median to the upper quartile that a text may lie above the median.
+SPREADS = 20.0
 #: Groups with fewer texts take the limits of their language, then of all texts.
 MIN_GROUP = 100
 SKETCH_K = 200
@@ -129,18 +129,16 @@ def group_limits(counted: DataFrame, lang: str, source: str, counts: str = "coun
         F.count(F.lit(1)).alias("n"),
         *[F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(k) for k, m in measures(F.col(counts)).items()]), "quality-sketches")
 
-    def limits(n: str = "n") -> F.Column:
+    def limits(least: int = MIN_GROUP) -> F.Column:
         def limit(k: str, slack: float) -> F.Column:
-            low, middle = (F.kll_sketch_get_quantile_double(k, F.lit(q)) for q in (0.1, 0.5))
-            return (middle + F.greatest(F.lit(slack), SPREADS * (middle - low))).alias(k)
+            middle, high = (F.kll_sketch_get_quantile_double(k, F.lit(q)) for q in (0.5, 0.75))
+            return (middle + F.greatest(F.lit(slack), SPREADS * (high - middle))).alias(k)
 
-        return F.when(F.col(n) >= MIN_GROUP, F.struct(*[limit(k, s) for k, s in MEASURES.items()]))
+        return F.when(F.col("n") >= least, F.struct(*[limit(k, s) for k, s in MEASURES.items()]))
 
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(k).alias(k) for k in MEASURES]]
     by_lang = by_group.groupBy("lang_").agg(*merged).select(F.col("lang_").alias("lang__"), limits().alias("of_lang"))
-    overall = by_group.agg(*merged).select(
-        F.when(F.col("n") > 0, F.struct(*[(F.kll_sketch_get_quantile_double(k, F.lit(0.5)) + s).alias(k)
-                                          for k, s in MEASURES.items()])).alias("of_all"))
+    overall = by_group.agg(*merged).select(limits(least=1).alias("of_all"))
     groups = by_group.select("lang_", "source_", limits().alias("of_group"))
     return (groups.join(by_lang, F.col("lang_").eqNullSafe(F.col("lang__")), "left").join(F.broadcast(overall))
             .select("lang_", "source_", F.coalesce("of_group", "of_lang", "of_all").alias("limits")))

@@ -89,6 +89,19 @@ def test_quality_limits_follow_the_group(spark):
     assert kept == set(range(300))
 
 
+def test_the_spread_of_a_group_decides(spark):
+    """Where some texts are tables, further ones are kept; among plain texts they are not. The texts are made up."""
+    draw = random.Random(4)
+
+    def text(symbols: int) -> str:
+        return " ".join(f"{draw.random():.9f}"[2:] + "#" * (i < symbols) for i in range(60))
+
+    rows = [(i, text(0 if i % 5 < 3 else draw.randint(20, 50)), "en", "mixed") for i in range(200)]
+    rows += [(i, text(0), "en", "plain") for i in range(200, 400)] + [(400, text(60), "en", "mixed"), (401, text(60), "en", "plain")]
+    kept = {r.doc_id for r in quality_rules.keep_good(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()}
+    assert kept == set(range(401))
+
+
 def test_passages_equal_brute_force(docs, rows):
     texts = [r[1] for r in rows]
     runs = Counter(tuple(w[i : i + 35]) for w in ((t or "").split() for t in texts) for i in range(len(w) - 34))
