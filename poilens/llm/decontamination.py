@@ -48,14 +48,16 @@ def _marked_words(text: str | Column) -> Column:
     plain = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     for mark in (NAME, OPENER):
         plain = F.replace(plain, F.lit(mark), F.lit("s"))
-    marked = F.regexp_replace(plain, r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})", OPENER)
-    marked = F.regexp_replace(marked, rf"(?<=[\p{{Ll}}\p{{N}},;:] ){OPENER}", NAME)
+    # Both patterns begin with the rare character, and only then look back.
+    marked = F.regexp_replace(plain, r"\p{Lu}(?<![\p{L}\p{N}].)(?=\p{Ll})", OPENER + "$0")
+    marked = F.regexp_replace(marked, rf"{OPENER}(?<=[\p{{Ll}}\p{{N}},;:] .)", NAME)
     marked = F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{NAME}{OPENER}\x20\x09-\x0D]+", "")
     return F.array_remove(F.split(F.lower(marked), r"[\x20\x09-\x0D]+"), "")
 
 
 def _is_number(word: Column) -> Column:
-    return word.try_cast("bigint").isNotNull() | (F.char_length(word) > 18) & word.rlike("^[0-9]+$")
+    """Only what begins with a digit is held against the pattern."""
+    return (word >= "0") & (word < ":") & word.rlike("^[0-9]+$")
 
 
 def with_forms(texts: DataFrame, text: str) -> DataFrame:
@@ -156,7 +158,8 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 
     texts = docs.select(F.col(f"`{text}`").alias("text"))
     placed = _hashed(with_forms(texts.select(*_text_key("text"), "text"), "text").drop("text"))
-    placed = placed.select("text_a", "text_b", *[f"{c}_hashes" for c in ("raw", "words", "named")], F.posexplode("raw_hashes").alias("at", "word"))
+    placed = placed.select("text_a", "text_b", *[f"{c}_hashes" for c in ("raw", "words", "named")], F.posexplode_outer("raw_hashes").alias("at", "word"))
+    placed = placed.where("at is not null")  # an inner explode would compute the words twice, to skip texts without any
     hashes = placed.select("text_a", "text_b", "at", *[_window(c, F.col("at"), k).alias(f"{c}{k}") for k in lengths for c in ("raw", "words", "named")])
     # Most windows hold no placeholder, so their forms are equal and are looked up once.
     forms = [F.when(F.col(f"raw{k}") == F.col(f"named{k}"), F.array(f"raw{k}")).otherwise(F.array(f"raw{k}", f"words{k}", f"named{k}")) for k in lengths]
