@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poilens.functions.geo import STUDY_AREA, BBox, valid_coordinates
+from poilens.functions.geo import STUDY_AREA, BBox, mercator_cell, valid_coordinates
 from poilens.operators import classify as cl
 from poilens.plans.common import restaurants
 from poilens.session import materialize, scratch_path
@@ -184,3 +184,13 @@ def listing_area_type(spark: SparkSession, data_dir: str, k: int = K) -> DataFra
     refs = materialize(training_points(spark, data_dir))
     votes = cl.knn_vote(listings, refs, k, query_id="listing_id")
     return votes.select("listing_id", "chains", F.col("prediction").alias("chain_area"))
+
+
+def neighbour_model_tuning(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (1, 2, 4, 8, 16, 32), folds: int = 5,
+                           seed: int = SEED) -> DataFrame:
+    """Accuracy of the nearest-neighbour model by number of neighbours, with whole map blocks held out."""
+    cx, cy = mercator_cell("lat", "lon", 11, 16)
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), cx.cast("string"), cy.cast("string")).cast("binary"))
+    fold = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % folds
+    points = training_points(spark, data_dir).withColumn("fold", fold)
+    return cl.neighbour_votes_by_fold(materialize(points), ks)

@@ -144,3 +144,17 @@ def restaurants_as_of(spark: SparkSession, data_dir: str,
     raw = load_table(spark, data_dir, "amenities").filter(F.col("timestamp") <= F.lit(as_of))
     rest = current_restaurants(raw, lower_name(), "lat", "lon", brand_label().alias("is_franchise"))
     return rest.select("node_id", "version", "name", "lat", "lon", "is_franchise")
+
+
+def import_study_files(spark: SparkSession, points: str, names: str, grouped: str) -> DataFrame:
+    """Typed rows of the files that the study saved, one per record.
+
+    ``points`` holds headerless text with four fields by position, where an empty
+    field is null; ``names`` and ``grouped`` hold JSON arrays of chain names and of
+    amenities with their group."""
+    place = {c: F.when(~F.isnan(c) & (F.abs(F.col(c)) != float("inf")), F.col(c)) for c in ("lat", "lon")}
+    parts = [quality.parse_points(files.read_point_text(spark, points)).select(F.lit("point").alias("kind"), "name", "lat", "lon", "is_franchise"),
+             files.read_json_array(spark, names, "name string").select(F.lit("chain_name").alias("kind"), "name"),
+             files.read_json_array(spark, grouped, "lat double, lon double, amenity string, name string").select(F.lit("amenity").alias("kind"), "name", "lat", "lon", "amenity")]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return rows.withColumns(place).select("kind", "name", "lat", "lon", "amenity", "is_franchise")

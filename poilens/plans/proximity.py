@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poilens.functions.geo import mercator_x, mercator_y, valid_coordinates
+from poilens.functions.labels import brand_label
 from poilens.operators import neighbors as nb
 from poilens.operators import proximity as px
 from poilens.operators.counting import sums_within_radius
@@ -14,7 +15,8 @@ from poilens.operators.history import node_changes, restaurant_periods, with_cha
 from poilens.operators.labeling import compared_name
 from poilens.operators.neighbors import within_radius
 from poilens.operators.ordering import ordered_index
-from poilens.operators.prepare import current_rows
+from poilens.operators.prepare import RESTAURANT_KINDS, current_rows
+from poilens.operators.sketches import add_sketches, estimated_names
 from poilens.plans.common import amenities, restaurants
 from poilens.schemas import GROUPED_AMENITY, RANKED_LISTING
 from poilens.session import materialize, scratch_path
@@ -319,3 +321,19 @@ def neighbourhood_restaurant_mix(spark: SparkSession, data_dir: str) -> DataFram
     indep = F.coalesce(F.col("independents"), F.lit(0)).cast("bigint")
     return out.select("neighbourhood", chains.alias("chains"), indep.alias("independents"),
                       F.when(chains + indep > 0, chains / (chains + indep)).alias("chain_share"))
+
+
+def distinct_names_by_area_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimated different restaurant names per neighbourhood and month, and over all of either.
+
+    The estimates can be merged: they are stored in ``output`` (a folder, by default in
+    the shared scratch folder), to which :func:`add_sketches` adds later records."""
+    records = (amenities(spark, data_dir).filter(F.col("amenity").isin(*RESTAURANT_KINDS) & F.col("name").isNotNull() & valid_coordinates())
+               .select(F.lower("name").alias("name"), brand_label().alias("is_franchise"), "lat", "lon",
+                       F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86_400).cast("int")), "month").alias("month")))
+    places = records.select("lat", "lon").distinct().select(F.struct("lat", "lon").alias("at"), "lat", "lon")
+    areas = nb.nearest_neighbours(places, load_table(spark, data_dir, "neighbourhoods"), 1, query_id="at", ref_id="neighbourhood")
+    placed = records.join(areas.select("at.lat", "at.lon", "neighbourhood"), ["lat", "lon"])
+    output = output or scratch_path(spark, "name-sketches")
+    add_sketches(placed, ["neighbourhood", "month"], output)
+    return estimated_names(spark, output, ["neighbourhood", "month"])

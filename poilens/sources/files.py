@@ -104,3 +104,10 @@ def write_name_list(df: DataFrame, path: str, compression: str | None = None) ->
     if compression:
         writer = writer.option("compression", compression)
     writer.json(path)
+
+
+def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read files that hold one JSON array of records each, with a declared schema.
+
+    A file is read by one task, so large data should come in several files."""
+    return spark.read.schema(schema).option("multiLine", True).json(path)
