@@ -9,17 +9,15 @@ records.
 Sinks are idempotent per micro-batch id: a batch that is replayed after a
 failure overwrites exactly the files it wrote the first time.
 
-* Current restaurants: every micro-batch appends the new states of the nodes
-  it touched to ``<table>/batch=<id>``; the table is read as the latest
-  version per node (merge on read), and :func:`compact_current` folds the
-  batches into one snapshot.
+* Current restaurants: every micro-batch merges the nodes it touched into the
+  last snapshot and writes the next, which has one row per node.
 * Branch counts: a node that changes state emits -1 for its old
   (label, name) and +1 for its new one; each micro-batch adds its summed
-  deltas to the previous counts. :func:`start_branch_counts_merged` does this
-  entirely in the JVM (built-in streaming aggregation plus a node-state log
-  that earlier micro-batches wrote); :func:`start_branch_counts` keeps the
-  per-node state in Python with ``applyInPandasWithState``, which suits small
-  or irregular batches but costs a Python call per node.
+  deltas to the previous counts. The state of each node is kept in Spark's state
+  store.
+
+The last snapshot is the table. Earlier ones are no longer read and can be removed
+while the stream is stopped.
 """
 
 from __future__ import annotations
@@ -32,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from poilens.functions.labels import brand_label
-from poilens.operators.prepare import RESTAURANT_KINDS, latest_versions
+from poilens.operators.prepare import RESTAURANT_KINDS
+from poilens.operators.versions import merge_latest
 from poilens.schemas import AMENITY
 from poilens.session import ship_package
 
@@ -65,7 +64,8 @@ def start_current_restaurants(spark: SparkSession, source_dir: str, table: str,
     states = _node_states(amenity_stream(spark, source_dir, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id:09d}")
+        merged = merge_latest(_last_snapshot(spark, table, CURRENT_SCHEMA, before=batch_id), batch)
+        merged.write.mode("overwrite").parquet(f"{table}/batch={batch_id:09d}")
 
     writer = (states.writeStream.outputMode("update")
                     .option("checkpointLocation", checkpoint)
@@ -74,24 +74,23 @@ def start_current_restaurants(spark: SparkSession, source_dir: str, table: str,
     return writer.start()
 
 
-def read_current_restaurants(spark: SparkSession, table: str) -> DataFrame:
-    """The current restaurants: the latest state of every node, restaurants only."""
-    states = spark.read.schema(CURRENT_SCHEMA).parquet(f"{table}/batch=*")
-    latest = latest_versions(states)
-    return (latest.filter(F.col("is_restaurant"))
-                  .select("node_id", "version", "name", "lat", "lon", "is_franchise"))
+def read_current_nodes(spark: SparkSession, table: str) -> DataFrame:
+    """The stored table: one row per node, whatever its category."""
+    last = _last_snapshot(spark, table, CURRENT_SCHEMA)
+    return spark.createDataFrame([], CURRENT_SCHEMA) if last is None else last
 
 
-def compact_current(spark: SparkSession, table: str, output: str) -> None:
-    """Fold the table's micro-batches into one snapshot at ``output``."""
-    states = spark.read.schema(CURRENT_SCHEMA).parquet(f"{table}/batch=*")
-    latest_versions(states).write.mode("overwrite").parquet(output)
+def read_current_restaurants(spark: SparkSession, table: str) -> DataFrame:
+    """The current restaurants."""
+    return (read_current_nodes(spark, table).filter("is_restaurant")
+            .select("node_id", "version", "name", "lat", "lon", "is_franchise"))
 
 
 # ----------------------------------------------------------------- branch counts
 
 _STATE = "version int, counted boolean, is_franchise boolean, name string"
 _DELTA = "is_franchise boolean, name string, delta long"
+_COUNTS = "is_franchise boolean, name string, counts bigint"
 
 
 def _count_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -135,7 +134,7 @@ def start_branch_counts(spark: SparkSession, source_dir: str, table: str, checkp
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy("is_franchise", "name").agg(F.sum("delta").alias("delta"))
-        previous = _latest_counts(spark, table, before=batch_id)
+        previous = _last_snapshot(spark, table, _COUNTS, before=batch_id)
         if previous is None:
             merged = sums.select("is_franchise", "name", F.col("delta").alias("counts"))
         else:
@@ -153,75 +152,6 @@ def start_branch_counts(spark: SparkSession, source_dir: str, table: str, checkp
     return writer.start()
 
 
-_NODE_STATE = "node_id bigint, version int, name string, is_franchise boolean, counted boolean"
-
-
-def start_branch_counts_merged(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                               files_per_batch: int = 1, available_now: bool = True,
-                               kinds=RESTAURANT_KINDS):
-    """Branch counts with node state kept by the built-in streaming aggregation.
-
-    Each micro-batch receives the newest state of every node it touched. The
-    state each node had before the batch is read from the node-state log that
-    earlier micro-batches appended (``<table>/states/batch=<id>``); nodes whose
-    version rose give -1 for the old (label, name) and +1 for the new one.
-    Counts are written to ``<table>/counts/batch=<id>``. Everything runs in the
-    JVM; a replayed micro-batch reads only logs of earlier ids and rewrites its
-    own, so replays are idempotent.
-    """
-    states = _node_states(amenity_stream(spark, source_dir, files_per_batch), kinds).select(
-        "node_id", "version", "name", "is_franchise",
-        (F.col("is_restaurant") & F.col("name").isNotNull()).alias("counted"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = [i for i in _batch_ids(spark, f"{table}/states") if i < batch_id]
-        touched = batch.select("node_id", "version", "name", "is_franchise", "counted")
-        if earlier:
-            log = spark.read.schema(_NODE_STATE).parquet(
-                *[f"{table}/states/batch={i:09d}" for i in earlier])
-            old = latest_versions(log.join(touched.select("node_id"), "node_id", "left_semi"))
-            old = old.select("node_id", F.col("version").alias("old_version"),
-                             F.col("name").alias("old_name"),
-                             F.col("is_franchise").alias("old_franchise"),
-                             F.col("counted").alias("old_counted"))
-            joined = touched.join(old, "node_id", "left")
-        else:
-            joined = (touched.withColumn("old_version", F.lit(None).cast("int"))
-                             .withColumn("old_name", F.lit(None).cast("string"))
-                             .withColumn("old_franchise", F.lit(None).cast("boolean"))
-                             .withColumn("old_counted", F.lit(None).cast("boolean")))
-        changed = joined.filter(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))
-        plus = changed.filter("counted").select("is_franchise", "name", F.lit(1).alias("delta"))
-        minus = changed.filter(F.coalesce(F.col("old_counted"), F.lit(False))).select(
-            F.col("old_franchise").alias("is_franchise"), F.col("old_name").alias("name"),
-            F.lit(-1).alias("delta"))
-        sums = plus.unionByName(minus).groupBy("is_franchise", "name").agg(F.sum("delta").alias("delta"))
-        previous = _latest_counts(spark, f"{table}/counts", before=batch_id)
-        if previous is None:
-            merged = sums.select("is_franchise", "name", F.col("delta").alias("counts"))
-        else:
-            merged = (previous.join(sums, ["is_franchise", "name"], "full_outer")
-                              .select("is_franchise", "name",
-                                      (F.coalesce("counts", F.lit(0)) + F.coalesce("delta", F.lit(0)))
-                                      .alias("counts")))
-        (merged.filter(F.col("counts") != 0)
-               .select("is_franchise", "name", F.col("counts").cast("bigint"))
-               .write.mode("overwrite").parquet(f"{table}/counts/batch={batch_id:09d}"))
-        (changed.select("node_id", "version", "name", "is_franchise", "counted")
-                .write.mode("overwrite").parquet(f"{table}/states/batch={batch_id:09d}"))
-
-    writer = (states.writeStream.outputMode("update")
-                    .option("checkpointLocation", checkpoint)
-                    .foreachBatch(merge))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def read_branch_counts_merged(spark: SparkSession, table: str) -> DataFrame:
-    """Counts written by :func:`start_branch_counts_merged`."""
-    return read_branch_counts(spark, f"{table}/counts")
-
-
 def _batch_ids(spark: SparkSession, table: str) -> list[int]:
     """Committed micro-batch ids of a table folder, via the Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -239,17 +169,12 @@ def _batch_ids(spark: SparkSession, table: str) -> list[int]:
     return sorted(ids)
 
 
-def _latest_counts(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+def _last_snapshot(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame | None:
     ids = [i for i in _batch_ids(spark, table) if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.schema("is_franchise boolean, name string, counts bigint").parquet(
-        f"{table}/batch={ids[-1]:09d}")
+    return spark.read.schema(schema).parquet(f"{table}/batch={ids[-1]:09d}") if ids else None
 
 
 def read_branch_counts(spark: SparkSession, table: str) -> DataFrame:
     """The branch counts after the last committed micro-batch."""
-    latest = _latest_counts(spark, table)
-    if latest is None:
-        return spark.createDataFrame([], "is_franchise boolean, name string, counts bigint")
-    return latest.filter(F.col("counts") > 0)
+    latest = _last_snapshot(spark, table, _COUNTS)
+    return spark.createDataFrame([], _COUNTS) if latest is None else latest.filter(F.col("counts") > 0)

@@ -5,7 +5,7 @@ import tempfile
 
 from poilens.operators import prepare, summary
 from poilens.schemas import AMENITY
-from poilens.streaming import current
+from poilens.streaming import activity, current
 
 T0 = dt.datetime(2021, 5, 1)
 
@@ -51,23 +51,20 @@ def test_branch_count_stream(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_branch_count_stream_in_the_jvm(spark):
-    got, raw = run(spark, current.start_branch_counts_merged, current.read_branch_counts_merged)
-    want = summary.branch_counts(prepare.labelled_restaurants(raw))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+def test_stored_table_has_one_row_per_node(spark):
+    """After restarts, also a node that is no restaurant any more."""
+    tables = []
 
+    def read(spark, table):
+        tables.append(table)
+        return current.read_current_nodes(spark, table)
 
-def test_compaction_equals_merge_on_read(spark):
-    from pyspark.sql import functions as F
-    root = tempfile.mkdtemp(prefix="stream-compact-")
-    inbox, table, ckpt = f"{root}/inbox", f"{root}/table", f"{root}/ckpt"
-    for rows in batches():
-        spark.createDataFrame(rows, AMENITY).coalesce(1).write.mode("append").parquet(inbox)
-        q = current.start_current_restaurants(spark, inbox, table, ckpt)
-        q.awaitTermination()
-        q.stop()
-    current.compact_current(spark, table, f"{root}/snapshot")
-    snap = (spark.read.parquet(f"{root}/snapshot").filter(F.col("is_restaurant"))
-                 .select("node_id", "version", "name", "lat", "lon", "is_franchise"))
-    view = current.read_current_restaurants(spark, table)
-    assert sorted(map(tuple, snap.collect())) == sorted(map(tuple, view.collect()))
+    got, raw = run(spark, current.start_current_restaurants, read)
+    rows = spark.read.parquet(f"{tables[0]}/batch=000000002").collect()
+    assert sorted(r.node_id for r in rows) == sorted(r.node_id for r in got.collect()) == [1, 2, 3, 4]
+
+
+def test_edit_activity_stream(spark):
+    got, raw = run(spark, activity.start_edit_activity, activity.read_edit_activity)
+    edits = {(r.node_id, r.version): r for r in raw.collect()}.values()
+    assert [tuple(r) for r in got.collect()] == [(T0, len(edits), sum(r.amenity in ("restaurant", "fast_food") for r in edits))]
