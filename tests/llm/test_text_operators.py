@@ -358,6 +358,29 @@ def test_words_that_give_an_entity_away(spark):
     assert len(found) == len(rows)
     assert personal_data.redact(found[0].text, found[0].spans) == "intro0 other0 [term] a0 [email] b0 the c0"
     assert found[5].spans == found[6].spans == ""
+    assert found[7].spans == found[8].spans == "term:0:9"
+
+
+def test_revealing_terms_away_from_the_entity_and_in_copies(spark):
+    texts = [f"é{i} “{i}” x{i} (Goldfinch), a{i} me@example.org b{i} at c{i}" for i in range(4)] * 25
+    texts += ["nobody knows where goldfinch. sings", *[f"look at {i} this at {i + 1} once" for i in range(20)], None, ""]
+    docs = spark.createDataFrame([(i, t, {"a": 1}) for i, t in enumerate(texts)], "spans int, body string, near map<string,int>")
+    clean = personal_data.sanitize(docs, "body")
+    assert clean.columns == docs.columns
+    got = {row[0]: row[1] for row in clean.collect()}
+    assert [got[i] for i in range(100)] == [f"é{i % 4} “{i % 4}” x{i % 4} ([term]), a{i % 4} [email] b{i % 4} at c{i % 4}" for i in range(100)]
+    assert got[100] == "nobody knows where [term]. sings"
+    assert [got[i] for i in range(101, len(texts))] == texts[101:]
+    removed = personal_data.sanitize(docs, "body", remove_terms=True).where("spans = 100").first()
+    assert removed[1] == "nobody knows where . sings"
+
+
+def test_long_words_near_an_entity_are_neighbours():
+    text = f"a {'b' * 500} me@example.org {'c' * 500} d"
+    for _, _, words in personal_data.text_chunks(personal_data.pa.array([text])):
+        at = personal_data.locate_terms(words)
+        near = [i for _, i in personal_data.neighbours(at["start"], at["end"], personal_data.find_entities(text))]
+        assert [text[at["start"][i] : at["end"][i]] for i in near] == ["a", "b" * 500, "c" * 500, "d"]
 
 
 def test_empty_tables(spark, docs, tmp_path):
