@@ -14,11 +14,12 @@ documents of each class, chosen by a hash of their id.
 
 Nulls and empty texts compress to nothing and score like a difference of zero.
 Labels without a quality or a document are left out. With only one class, or
-none, every score is 0.5.
+none, every score is 0.5. Tables without rows give none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poilens.llm.tables import map_texts
+from poilens.llm.tables import free_name, map_texts
 from poilens.sources.tables import load_table
 
 SAMPLE = 3000  # labelled documents of each class that the fit reads at most
@@ -121,15 +122,17 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
 
 
 def with_sizes(docs: DataFrame, text: str, good: bytes, bad: bytes, keep: list[str] | None = None) -> DataFrame:
-    """Add the size difference and the kept share of each text."""
-    return map_texts(docs, text, ", ".join(f"{name} double" for name in SIZES),
-                     lambda texts: dict(zip(SIZES, compressed_sizes(texts, good, bad), strict=True)), keep)
+    """Add the size difference and the kept share of each text as the last columns,
+    named as in `SIZES`; names that the table has already get underscores."""
+    names = [free_name(docs if keep is None else keep, name) for name in SIZES]
+    return map_texts(docs, text, ", ".join(f"`{name}` double" for name in names),
+                     lambda texts: dict(zip(names, compressed_sizes(texts, good, bad), strict=True)), keep)
 
 
-def score(model: Model) -> Column:
-    """Probability, from 0 to 1, that a text is good, from the columns of `with_sizes`."""
+def score(model: Model, sizes: Sequence[str] = SIZES) -> Column:
+    """Probability, from 0 to 1, that a text is good, from the columns that `with_sizes` adds."""
     *weights, constant = model.weights
-    return 1 / (1 + F.exp(-(sum(F.col(name) * w for name, w in zip(SIZES, weights, strict=True)) + constant)))
+    return 1 / (1 + F.exp(-(sum(F.col(name) * w for name, w in zip(sizes, weights, strict=True)) + constant)))
 
 
 def held_out(key: str | Column) -> Column:

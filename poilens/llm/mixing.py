@@ -20,9 +20,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from poilens.llm.tables import let, numbered_rows, small_table, stored, text_words
+from poilens.llm.tables import let, numbered_rows, row_hash, small_table, stored, text_words
 from poilens.sources.tables import load_table
 
 WEIGHTS = (3, 1, 2)  # of the sources in order, repeating
@@ -143,8 +144,9 @@ def draw_mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: s
     names = [f"c{i}" for i in range(len(docs.columns))]
     at = dict(zip(docs.columns, names, strict=True))
     plain = docs.toDF(*names)
-    mark = F.xxhash64(*names)
-    rows = plain.select(F.col(at[key]).cast("long").alias("doc_id"), F.col(at[source]).alias("source"), text_words(at[text]).alias("size"), mark.alias("mark"))
+    mark = row_hash(plain)
+    ident = F.col(at[key]).cast("long") if isinstance(docs.schema[key].dataType, T.IntegralType) else F.xxhash64(at[key])
+    rows = plain.select(ident.alias("doc_id"), F.col(at[source]).alias("source"), text_words(at[text]).alias("size"), mark.alias("mark"))
     copies = F.col("times") + F.when(F.col("size") > 0, (F.col("more") >= F.col("size") / 2).cast("int")).otherwise(0)
     taken = stored(mix_rows(rows, seed).groupBy("mark").agg(F.sum(copies).alias("copies_"), F.count(F.lit(1)).alias("rows_")), "mix-copies")
     # Equal rows share their copies: each has the whole part, and the rest falls on them evenly by chance.

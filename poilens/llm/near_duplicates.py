@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poilens.llm.tables import map_texts, small_table, stored
+from poilens.llm.tables import map_texts, row_hash, small_table, stored
 from poilens.llm.wordhash import hash_windows, hash_words, mix, text_chunks
 from poilens.session import ship_package
 from poilens.sources.tables import load_table
@@ -310,7 +310,7 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id", s
     members, roots = link_sets(plain.select(at[key], at[text]), at[text], size, percent)
     table = small_table(stored(roots, "near-roots"), 32)
     root = F.coalesce("root", "set_id").alias("root")
-    order = F.struct(F.col(at[key]).isNull().alias("none"), F.col(at[key]).alias("id"), F.xxhash64(*names).alias("mark"))
+    order = F.struct(F.col(at[key]).isNull().alias("none"), F.col(at[key]).alias("id"), row_hash(plain).alias("mark"))
     marked = add_sets(plain, at[text], size).join(table, F.col("set_id") == F.col("node"), "left").select(*names, root, order.alias("order"))
     first = stored(marked.groupBy("root").agg(F.min("order").alias("first")).where("root is not null").withColumnRenamed("root", "root_"), "near-first")
     best = marked.join(small_table(first, 64), F.col("root") == F.col("root_"), "left").where("root is null or order = first")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poilens.functions.pages import PageParser
 from poilens.llm.labelled_pages import labelled_pages
-from poilens.llm.tables import map_texts
+from poilens.llm.tables import free_name, map_texts
 from poilens.sources.tables import load_table
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -206,12 +206,17 @@ def main_text(html: str | None, field: Field) -> str:
 
 
 def add_main_text(pages: DataFrame, field: Field, html: str = "html", name: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add the main text of each page and its length, `n_chars`."""
+    """Add the main text of each page and its length, `n_chars`. Names that the table
+    has already get underscores. A null page has an empty text; no rows give none."""
+    taken = pages.columns if keep is None else keep
+    name = free_name(taken, name)
+    length = free_name([*taken, name], "n_chars")
+
     def extract(column: pa.Array) -> dict[str, object]:
         texts = [main_text(page.as_py(), field) for page in column]
-        return {name: pa.array(texts, pa.string()), "n_chars": np.array([len(t) for t in texts], dtype=np.int64)}
+        return {name: pa.array(texts, pa.string()), length: np.array([len(t) for t in texts], dtype=np.int64)}
 
-    return map_texts(pages, html, f"`{name}` string, n_chars bigint", extract, keep)
+    return map_texts(pages, html, f"`{name}` string, `{length}` bigint", extract, keep)
 
 
 @cache

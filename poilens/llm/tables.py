@@ -42,6 +42,15 @@ def free_name(df: DataFrame | Iterable[str], name: str) -> str:
     return name
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all values of a row. Maps and variants, which have no hash, count as text."""
+    def value(field: T.StructField) -> Column:
+        column, kind = F.col(f"`{field.name}`"), field.dataType.simpleString()
+        return column.cast("string") if "map<" in kind or "variant" in kind else column
+
+    return F.xxhash64(*map(value, df.schema))
+
+
 def map_texts(df: DataFrame, text: str, fields: str | T.StructType,
               function: Callable[[pa.Array], dict[str, object]], keep: list[str] | None = None) -> DataFrame:
     """Add columns that `function` computes from Arrow batches of the text column.

@@ -12,7 +12,7 @@ counts as its UTF-8 bytes.
 Words are what single spaces separate, with the mark U+2581 before each. They
 repeat so often that each worker remembers a bounded number of them.
 
-Null and empty texts have no tokens.
+Null and empty texts have no tokens. Tables without rows give none.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from poilens.llm.tables import map_texts
+from poilens.llm.tables import free_name, map_texts
 from poilens.sources.tables import load_table
 
 SPACE = "▁"
@@ -112,7 +112,9 @@ _COUNTERS: dict[str, Counter] = {}
 
 
 def with_token_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", name: str = "n_tokens", keep: list[str] | None = None) -> DataFrame:
-    """Add the number of tokens of each text."""
+    """Add the number of tokens of each text, as `name` or, if taken, with underscores added."""
+    name = free_name(docs if keep is None else keep, name)
+
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
         counter = _COUNTERS.get(vocabulary.name) or _COUNTERS.setdefault(vocabulary.name, Counter(vocabulary))
         return {name: np.fromiter((counter.count(t.as_py() or "") for t in texts), dtype=np.int64, count=len(texts))}

@@ -383,6 +383,25 @@ def test_long_words_near_an_entity_are_neighbours():
         assert [text[at["start"][i] : at["end"][i]] for i in near] == ["a", "b" * 500, "c" * 500, "d"]
 
 
+def test_taken_names_map_columns_and_text_ids(spark):
+    rows = [(f"d{i}", t, {"k": i}, 1, 2, 3.0) for i, t in enumerate(["one two three", "one two three", "four five six seven", None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source map<string,int>, n_tokens int, n_chars int, kept_share double")
+    vocabulary = token_counts.Vocabulary("small", ("▁", "one", "o"), (-1.0, -1.0, -2.0))
+    model = compression_classifier.Model(b"\0" * 8, b"\0" * 8, (0.0, 0.0, 0.0))
+    sizes = compression_classifier.with_sizes(docs, "text", model.good, model.bad)
+    for result, added in ((token_counts.with_token_counts(docs, vocabulary), ["n_tokens_"]), (sizes, ["size_difference", "kept_share_"]),
+                          (page_text.add_main_text(docs, page_text.trained_field(), "text"), ["text_", "n_chars_"])):
+        assert result.columns == docs.columns + added
+        assert result.select("doc_id", *added).count() == len(rows)
+        assert result.where("false").count() == 0
+    assert {r[0] for r in sizes.select(compression_classifier.score(model, sizes.columns[-2:])).collect()} == {0.5}
+    assert sorted(r.doc_id for r in near_duplicates.keep_one_of_each(docs).collect()) == ["d0", "d2", "d3", "d4"]
+    by_source = docs.withColumnsRenamed({"source": "tags"}).selectExpr("*", "'a' as source")
+    mixed = mixing.draw_mix(by_source)
+    assert mixed.columns == by_source.columns
+    assert {r.doc_id for r in mixed.collect()} >= {"d2"}
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
