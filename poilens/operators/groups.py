@@ -48,7 +48,7 @@ def dense_clusters(points: DataFrame, radius_km: float, min_points: int) -> Data
     """
     points = materialize(points.select("node_id", "lat", "lon"))
     near = sums_within_radius(points.select("lat", "lon", F.lit(1).alias("n")), points, radius_km, ["n"])
-    marked = materialize(points.join(near, ["lat", "lon"]).withColumn("is_core", F.col("n") >= min_points))
+    marked = materialize(near.withColumn("is_core", F.col("n") >= min_points))
     cell = F.struct(*_one_group_cell(radius_km))
     core = marked.filter("is_core").select("node_id", "lat", "lon", cell.alias("cell"))
     cells = core.groupBy("cell").agg(F.min("node_id").alias("head"))

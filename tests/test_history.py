@@ -75,6 +75,14 @@ def test_sums_within_radius_equal_all_pairs(spark, radius):
     assert {(r.lat, r.lon): r.n for r in got.collect()} == want
 
 
+def test_places_keep_their_columns_and_may_be_empty(spark):
+    places = spark.createDataFrame([(1, 49.2, -123.1), (2, 49.2, -123.1), (3, 10.0, 180.0), (4, 0.0, 0.0)], "id long, lat double, lon double")
+    points = spark.createDataFrame([(49.2, -123.1, 2), (49.2001, -123.1, 5), (10.0, -180.0, 1)], "lat double, lon double, n long")
+    got = counting.sums_within_radius(points, places, 0.5, ["n"], empty=True)
+    assert got.columns == ["id", "lat", "lon", "n"]
+    assert {r.id: r.n for r in got.collect()} == {1: 7, 2: 7, 3: 1, 4: 0}
+
+
 def test_names_that_begin_with_a_listed_chain(spark):
     names = spark.createDataFrame([("burger barn (canada)",), ("burger",), ("see also",), (None,), ("(x)",), ("café  roma",)], "name string")
     venues = spark.createDataFrame([(1, "burger barn elm dr"), (2, "burgers"), (3, "cafe\troma"), (4, "see also here"), (5, ""), (6, " burger ")], "node_id bigint, name string")
