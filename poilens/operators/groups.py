@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poilens.functions.geo import EARTH_RADIUS_KM
-from poilens.operators.counting import sums_within_radius
+from poilens.operators.counting import links_within_radius, sums_within_radius
 from poilens.operators.neighbors import nearest_neighbours, within_radius
 from poilens.session import materialize
 
@@ -44,7 +44,7 @@ def dense_clusters(points: DataFrame, radius_km: float, min_points: int) -> Data
     the radius. Core points within the radius of each other share a cluster, named
     after its smallest core id; another point joins that of the nearest core within
     the radius. Cells with a diagonal of the radius hold core points of one cluster
-    only, so links are kept per pair of cells, not of points.
+    only, so cells are linked, not points, and only as far as they do not hang together yet.
     """
     points = materialize(points.select("node_id", "lat", "lon"))
     near = sums_within_radius(points.select("lat", "lon", F.lit(1).alias("n")), points, radius_km, ["n"])
@@ -53,11 +53,7 @@ def dense_clusters(points: DataFrame, radius_km: float, min_points: int) -> Data
     core = marked.filter("is_core").select("node_id", "lat", "lon", cell.alias("cell"))
     cells = core.groupBy("cell").agg(F.min("node_id").alias("head"))
     core = materialize(core.join(cells, "cell").drop("cell"))
-    # One point per coordinate and cell is enough to link cells.
-    spots = core.groupBy("lat", "lon").agg(F.min("head").alias("a"))
-    pairs = within_radius(spots.withColumnRenamed("a", "b").withColumn("p", F.col("b")), spots.withColumn("q", F.col("a")), radius_km,
-                          point_id="p", anchor_id="q", point_cols=("b",), anchor_cols=("a",), with_distance=False)
-    groups = connected_groups(pairs.filter("a < b").select("a", "b").distinct())
+    groups = connected_groups(links_within_radius(core, radius_km))
     cores = core.join(groups, F.col("head") == F.col("node"), "left").select("node_id", "lat", "lon", F.coalesce("root", "head").alias("cluster_id"))
     cores = materialize(cores)
     others = marked.filter((F.col("n") > 1) & ~F.col("is_core")).select("node_id", "lat", "lon")

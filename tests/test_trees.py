@@ -43,3 +43,22 @@ def test_nearest_points_with_ties_to_the_earlier(n, k):
     place, point, _ = trees.nearest_points(points, places, k, on_globe=True)
     want = [(i, j) for i, row in enumerate(_all_distances(places, points)) for j in np.argsort(row, kind="stable")[:k]]
     assert list(zip(place, point, strict=True)) == want
+
+
+def test_linked_groups_hang_together_like_their_points():
+    points = np.round(_places(7, 600), 3)
+    heads = np.unique(points, axis=0, return_inverse=True)[1].ravel() // 2 + 100
+    links = trees.linked_groups(points, heads, 0.3)
+    near = np.argwhere(_all_distances(points, points) <= 0.3)
+
+    def groups(pairs):
+        root = {h: h for h in heads.tolist()}
+        for _ in root:
+            before = dict(root)
+            for a, b in pairs:
+                root[a] = root[b] = min(root[a], root[b])
+            if root == before:
+                return root
+
+    assert groups(links.tolist()) == groups(heads[near].tolist())
+    assert len(links) == len(set(heads)) - len(set(groups(links.tolist()).values()))
