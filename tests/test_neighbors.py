@@ -111,3 +111,12 @@ def test_knn_without_refs_in_a_group(spark):
     refs = q.withColumnRenamed("qid", "rid")
     for some in (refs.filter("g"), refs.withColumn("g", ~refs.g)):
         assert nb.nearest_neighbours(q, some, 1, query_id="qid", ref_id="rid", group_cols=("g",)).count() == 0
+
+
+def test_knn_gives_only_the_columns_asked_for(spark):
+    refs = [(i, 49.0 + i / 1000, -123.0, float(i % 2)) for i in range(40)]
+    q = spark.createDataFrame([(7, 49.0101, -123.0), (8, -20.0, 10.0)], "qid long, lat double, lon double")
+    rdf = spark.createDataFrame(refs, "rid long, lat double, lon double, label double")
+    got = nb.nearest_neighbours(q, rdf, 3, query_id="qid", ref_id="rid", ref_cols=("label",), metric=nb.EUCLIDEAN, only_cols=True, apart=0.5)
+    assert got.columns == ["qid", "label", "rank"]
+    assert sorted(map(tuple, got.collect())) == [(7, 0.0, 1), (7, 1.0, 2), (7, 1.0, 3), (8, 0.0, 1), (8, 0.0, 3), (8, 1.0, 2)]

@@ -51,6 +51,11 @@ def test_branch_count_stream(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_branch_counts_come_from_one_row_per_node(spark):
+    nodes, _ = run(spark, current.start_branch_counts, lambda spark, table: current.read_counted_nodes(spark, table))
+    assert sorted((r.node_id, r.version) for r in nodes.collect()) == [(1, 3), (2, 3), (3, 1), (4, 1)]
+
+
 def test_stored_table_has_one_row_per_node(spark):
     """After restarts, also a node that is no restaurant any more."""
     tables = []
