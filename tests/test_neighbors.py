@@ -120,3 +120,10 @@ def test_knn_gives_only_the_columns_asked_for(spark):
     got = nb.nearest_neighbours(q, rdf, 3, query_id="qid", ref_id="rid", ref_cols=("label",), metric=nb.EUCLIDEAN, only_cols=True, apart=0.5)
     assert got.columns == ["qid", "label", "rank"]
     assert sorted(map(tuple, got.collect())) == [(7, 0.0, 1), (7, 1.0, 2), (7, 1.0, 3), (8, 0.0, 1), (8, 0.0, 3), (8, 1.0, 2)]
+
+
+@pytest.mark.parametrize("metric", [nb.EUCLIDEAN, nb.GREAT_CIRCLE])
+def test_no_points_give_no_neighbours(spark, metric):
+    places = spark.createDataFrame([(1, 49.2, -123.1)], "q long, lat double, lon double")
+    points = spark.createDataFrame([], "r long, lat double, lon double")
+    assert nb.nearest_neighbours(places, points, 2, query_id="q", ref_id="r", metric=metric).collect() == []
